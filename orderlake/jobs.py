@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.money import net_revenue
+from orderlake.operators.relational import preview
+from orderlake.plans import audits
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
 from orderlake.plans import reports
@@ -149,7 +152,7 @@ def stores_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def _buggy_report(feeds: Feeds) -> DataFrame:
     buggy_orders = orders_plan.current_orders(feeds.order_events, trust_delete_status=True)
     lines = items_plan.deduplicated_lines(feeds.order_items).select(
-        "order_id", items_plan.net_revenue("quantity", "price", "discount").alias("net_revenue"),
+        "order_id", net_revenue("quantity", "price", "discount").alias("net_revenue"),
     )
     return reports.revenue_ignoring_deletes(buggy_orders, lines)
 
@@ -173,14 +176,122 @@ def changed_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.operators.relational import preview
-
     return preview(orders_plan.current_orders(Feeds(spark, source_dir).order_events), ["order_id"])
 
 
 def preview_clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.operators.relational import preview
-
     feeds = Feeds(spark, source_dir)
     clean = items_plan.clean_order_items(feeds.order_items, feeds.products)
     return preview(clean, ["order_id", "order_item_id"])
+
+
+# Audits and checks -------------------------------------------------------------------
+
+def status_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.status_spellings(Feeds(spark, source_dir).order_events)
+
+
+def timestamp_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.timestamp_format_profile(Feeds(spark, source_dir).order_events)
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.column_profile(feeds.order_events, feeds.order_items)
+
+
+def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.table_counts(feeds.order_events, feeds.order_items, feeds.products, feeds.stores)
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.duplicate_dimension_keys(feeds.products, feeds.stores)
+
+
+def unparseable_event_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.unparseable_event_times(Feeds(spark, source_dir).order_events)
+
+
+def unparseable_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.unparseable_prices(Feeds(spark, source_dir).order_items)
+
+
+def create_sequence_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.create_sequence_violations(Feeds(spark, source_dir).order_events)
+
+
+def conflicting_event_seq(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.conflicting_event_seq(Feeds(spark, source_dir).order_events)
+
+
+def replayed_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.replayed_events(Feeds(spark, source_dir).order_events)
+
+
+def late_events_by_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.late_events_by_lag(Feeds(spark, source_dir).order_events)
+
+
+def duplicate_item_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_item_groups(Feeds(spark, source_dir).order_items)
+
+
+def repeated_order_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.repeated_order_product_pairs(Feeds(spark, source_dir).order_items)
+
+
+def orphan_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.orphan_product_lines(feeds.order_items, feeds.products)
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return audits.orphan_order_lines(feeds.order_items, feeds.order_events)
+
+
+def stale_delete_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.stale_delete_statuses(orders_plan.order_states(Feeds(spark, source_dir).order_events))
+
+
+def revived_after_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.revived_after_delete(Feeds(spark, source_dir).order_events)
+
+
+def orders_changing_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orders_changing_store(Feeds(spark, source_dir).order_events)
+
+
+def orders_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orders_per_month(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
+
+
+def current_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.current_status_counts(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
+
+
+def null_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.null_customer_orders(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
+
+
+def orders_without_create_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = Feeds(spark, source_dir).order_events
+    return audits.orders_without_create_month(orders_plan.current_orders(events), events)
+
+
+def timestamp_order_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.timestamp_order_conflicts(Feeds(spark, source_dir).order_events)
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.status_transitions(Feeds(spark, source_dir).order_events)
+
+
+def check_one_create(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.check_one_create(Feeds(spark, source_dir).order_events)
+
+
+def check_deleted_not_completed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.check_deleted_not_completed(orders_plan.order_states(Feeds(spark, source_dir).order_events))

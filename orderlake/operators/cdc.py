@@ -16,7 +16,7 @@ loads in any order and re-applying a batch therefore all reduce to the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -49,10 +49,16 @@ class ChangeLogSpec:
         return lead + rest
 
 
-def event_states(events: DataFrame, spec: ChangeLogSpec, parse_time) -> DataFrame:
-    """One partial state per change row: (key, latest, first_create).
+def event_states(
+    events: DataFrame,
+    spec: ChangeLogSpec,
+    parse_time,
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One partial state per change row: (key, latest, first_create, *extra).
 
     ``parse_time`` turns the raw time column into a timestamp (NULL when unreadable).
+    ``extra`` adds per-row values that :func:`merge_states` reduces with ``max``.
     """
     fields = []
     for name in spec.latest_fields():
@@ -65,18 +71,28 @@ def event_states(events: DataFrame, spec: ChangeLogSpec, parse_time) -> DataFram
         F.col(spec.key),
         F.struct(*fields).alias("latest"),
         first_create.alias("first_create"),
+        *[c.alias(n) for n, c in (extra or {}).items()],
     )
 
 
-def merge_states(states: DataFrame, spec: ChangeLogSpec) -> DataFrame:
+def merge_states(
+    states: DataFrame,
+    spec: ChangeLogSpec,
+    *,
+    by: Sequence[str] = (),
+    extra_max: Sequence[str] = (),
+) -> DataFrame:
     """Merge partial states per key: greatest ``latest``, earliest ``first_create``.
 
     Spark plans this as a partial aggregate before the shuffle on the key and a final
-    aggregate after it, so repeated rows and hot keys are combined map-side.
+    aggregate after it, so repeated rows and hot keys are combined map-side. ``by``
+    adds grouping columns (a finer state that merges again later); ``extra_max``
+    columns merge with ``max``.
     """
-    return states.groupBy(spec.key).agg(
+    return states.groupBy(spec.key, *by).agg(
         F.max("latest").alias("latest"),
         F.min("first_create").alias("first_create"),
+        *[F.max(c).alias(c) for c in extra_max],
     )
 
 
