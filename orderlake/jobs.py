@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.money import net_revenue
 from orderlake.operators.relational import preview
-from orderlake.plans import audits
+from orderlake.plans import audits, batch, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
 from orderlake.plans import reports
@@ -149,21 +148,15 @@ def stores_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stores_without_revenue(reports.revenue_per_store(orders, clean), feeds.stores)
 
 
-def _buggy_report(feeds: Feeds) -> DataFrame:
-    buggy_orders = orders_plan.current_orders(feeds.order_events, trust_delete_status=True)
-    lines = items_plan.deduplicated_lines(feeds.order_items).select(
-        "order_id", net_revenue("quantity", "price", "discount").alias("net_revenue"),
-    )
-    return reports.revenue_ignoring_deletes(buggy_orders, lines)
-
-
 def revenue_ignoring_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _buggy_report(Feeds(spark, source_dir))
+    feeds = Feeds(spark, source_dir)
+    return reports.revenue_ignoring_deletes(feeds.order_events, feeds.order_items)
 
 
 def compare_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds, orders, clean = _models(spark, source_dir)
-    return reports.compare_reports(reports.revenue_per_store(orders, clean), _buggy_report(feeds))
+    buggy = reports.revenue_ignoring_deletes(feeds.order_events, feeds.order_items)
+    return reports.compare_reports(reports.revenue_per_store(orders, clean), buggy)
 
 
 def changed_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,3 +288,109 @@ def check_one_create(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_deleted_not_completed(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_deleted_not_completed(orders_plan.order_states(Feeds(spark, source_dir).order_events))
+
+
+# Layers ------------------------------------------------------------------------------
+
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.load_raw_sources(Feeds(spark, source_dir), Workspace.fresh(spark, "raw"))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.load_bronze(Feeds(spark, source_dir), Workspace.fresh(spark, "bronze").path("bronze"))
+
+
+def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace.fresh(spark, "silver")
+    layers.load_bronze(Feeds(spark, source_dir), ws.path("bronze")).collect()
+    return layers.build_silver(spark, ws.path("bronze"), ws.path("silver"))
+
+
+def _fact(feeds: Feeds, events: DataFrame | None = None) -> DataFrame:
+    orders = orders_plan.current_orders(events if events is not None else feeds.order_events)
+    lines = items_plan.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
+    return layers.fct_order_revenue(orders, lines, feeds.products, feeds.stores)
+
+
+def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = Workspace.fresh(spark, "gold").path("fct_order_revenue")
+    layers.write_fact(_fact(Feeds(spark, source_dir)), path)
+    return layers.read_fact(spark, path)
+
+
+def fct_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the gold fact, laid out by create month."""
+    return _stored_fact(spark, source_dir)
+
+
+def gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.gold_reports(_stored_fact(spark, source_dir))
+
+
+def revenue_excluding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.revenue_excluding(_stored_fact(spark, source_dir))
+
+
+def check_null_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.check_null_discounts(_stored_fact(spark, source_dir))
+
+
+def months_to_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.months_to_rebuild(Feeds(spark, source_dir).order_events)
+
+
+def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact built at the default mark, then refreshed in the months later rows change."""
+    feeds = Feeds(spark, source_dir)
+    path = Workspace.fresh(spark, "gold").path("fct_order_revenue")
+    layers.write_fact(_fact(feeds, incremental.events_until(feeds.order_events)), path)
+    months = layers.months_to_rebuild(feeds.order_events)
+    return layers.refresh_gold_months(spark, path, _fact(feeds), months)
+
+
+def rebuild_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze load, a partial incremental commit, then a full rebuild from bronze."""
+    ws = Workspace.fresh(spark, "rebuild")
+    layers.load_bronze(Feeds(spark, source_dir), ws.path("bronze")).collect()
+    store = incremental.OrderStateStore(spark, ws.path("state"))
+    store.initialize(incremental.events_until(layers.read_bronze(spark, ws.path("bronze"), "order_events")))
+    return layers.rebuild_from_bronze(spark, ws.path("bronze"), ws.path("silver"), ws.path("gold/fct_order_revenue"),
+                                      store)
+
+
+def full_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.full_batch_run(Feeds(spark, source_dir), Workspace.fresh(spark, "batch"))
+
+
+# Incremental -------------------------------------------------------------------------
+
+def events_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.events_since(Feeds(spark, source_dir).order_events)
+
+
+def next_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.next_watermark(Feeds(spark, source_dir).order_events)
+
+
+def current_orders_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.current_orders_as_of(Feeds(spark, source_dir).order_events)
+
+
+def partition_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = Workspace.fresh(spark, "event-log").path("order_events")
+    return incremental.partition_event_log(Feeds(spark, source_dir).order_events, path)
+
+
+def upsert_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = incremental.OrderStateStore(spark, Workspace.fresh(spark, "state").path("current_orders"))
+    return incremental.upsert_current_orders(store, Feeds(spark, source_dir).order_events)
+
+
+def apply_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = incremental.OrderStateStore(spark, Workspace.fresh(spark, "state").path("current_orders"))
+    return incremental.apply_late_events(store, Feeds(spark, source_dir).order_events)
+
+
+def replay_loads_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = Workspace.fresh(spark, "replay").path("current_orders")
+    return incremental.replay_loads_incrementally(spark, Feeds(spark, source_dir).order_events, root)

@@ -18,10 +18,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import exact_sum
+from orderlake.functions.money import exact_sum, net_revenue
 from orderlake.operators.relational import sum_by, top_per_group
-from orderlake.plans.items import CLEAN_ORDER_ITEMS_SQL
-from orderlake.plans.orders import CURRENT_ORDERS_SQL
+from orderlake.plans.items import CLEAN_ORDER_ITEMS_SQL, deduplicated_lines
+from orderlake.plans.orders import CURRENT_ORDERS_SQL, current_orders
 
 DEFAULT_MONTH = dt.date(2024, 5, 1)
 COMPLETED = "completed"
@@ -152,14 +152,18 @@ def stores_without_revenue(report: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def revenue_ignoring_deletes(orders_trusting_deletes: DataFrame, lines: DataFrame,
+def revenue_ignoring_deletes(events: DataFrame, items: DataFrame,
                              month: dt.date | str = DEFAULT_MONTH) -> DataFrame:
     """The deliberately wrong report: status read from the stale delete row.
 
-    ``orders_trusting_deletes`` is the order state resolved with the delete row's own
-    status; ``lines`` are the surviving de-duplicated lines with their net revenue.
+    Same latest-event, time and create rules as the current state, but the status is
+    always the latest row's folded ``order_status``. Lines are the surviving
+    de-duplicated lines with their net revenue; products are not read.
     """
-    scope = orders_in_scope(orders_trusting_deletes, month).select("order_id", "store_id")
+    buggy_orders = current_orders(events, trust_delete_status=True)
+    lines = deduplicated_lines(items).select(
+        "order_id", net_revenue("quantity", "price", "discount").alias("net_revenue"))
+    scope = orders_in_scope(buggy_orders, month).select("order_id", "store_id")
     return sum_by(lines.join(scope, "order_id", "inner"), ["store_id"], "net_revenue", alias="buggy_revenue")
 
 
