@@ -144,21 +144,28 @@ def gold_reports(fact: DataFrame, month: dt.date | str = DEFAULT_MONTH) -> DataF
     return per_store.unionByName(top)
 
 
+# Kinds of line a consumer may leave out, and the fact column that marks each.
 EXCLUSIONS = {
-    "inactive": F.col("is_active") == F.lit(False),
-    "orphan": F.col("is_orphan_product"),
-    "zero_qty": F.col("has_zero_qty"),
-    "zero_price": F.col("has_zero_price"),
-    "negative_price": F.col("has_negative_price"),
+    "inactive": "is_inactive",
+    "orphan": "is_orphan_product",
+    "zero_qty": "has_zero_qty",
+    "zero_price": "has_zero_price",
+    "negative_price": "has_negative_price",
 }
 
 
+def _exclusion(name: str) -> F.Column:
+    if EXCLUSIONS[name] == "is_inactive":
+        return F.col("is_active") == F.lit(False)
+    return F.col(EXCLUSIONS[name])
+
+
 def revenue_excluding(fact: DataFrame, month: dt.date | str = DEFAULT_MONTH,
                       exclude: Iterable[str] = ()) -> DataFrame:
     """Revenue per store leaving out the chosen kinds of line; a NULL flag never excludes."""
     scope = _fact_scope(fact, month)
     for name in exclude:
-        scope = scope.where(~F.coalesce(EXCLUSIONS[name], F.lit(False)))
+        scope = scope.where(~F.coalesce(_exclusion(name), F.lit(False)))
     return sum_by(scope, ["store_id"], "net_revenue")
 
 
