@@ -22,7 +22,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
+from orderlake import schemas
 from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
@@ -119,8 +121,12 @@ class OrderStateStore:
         self._record_mark(chosen, F.lit(high["n"]))
 
     def states(self) -> DataFrame:
-        """The stored mergeable states (with their bucket)."""
-        return self.spark.read.parquet(self.state_path)
+        """The stored mergeable states (with their bucket); empty before the first write."""
+        try:
+            return self.spark.read.parquet(self.state_path)
+        except AnalysisException:
+            empty = self.spark.createDataFrame([], schemas.ORDER_EVENTS)
+            return self._bucketed(order_states(empty))
 
     def current(self) -> DataFrame:
         """The stored state as current-orders rows."""
@@ -130,7 +136,7 @@ class OrderStateStore:
         """The last recorded mark (None before any run)."""
         try:
             row = self.spark.read.parquet(self.marks_path).agg(F.max("mark").alias("m")).first()
-        except Exception:
+        except AnalysisException:
             return None
         return row["m"]
 
