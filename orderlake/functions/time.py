@@ -4,9 +4,12 @@ Tills type times in two formats: ``yyyy-MM-dd HH:mm:ss`` and ``MM/dd/yyyy HH:mm`
 Leading zeros are optional, the year has four digits, surrounding U+0020 spaces are
 ignored and only valid calendar values count. Anything else reads as NULL.
 
-The shape is checked with an anchored regular expression and the fields are handed
-to ``try_make_timestamp_ntz``, which returns NULL for impossible dates. That keeps the
-result zone-less: no daylight-saving gap of the session zone can shift a value.
+The shape is checked with an anchored regular expression; a value of the first shape
+is then cast to ``timestamp_ntz`` with ``try_cast`` (which returns NULL for impossible
+dates and times), and a value of the second shape is first rearranged into the first
+by one regular-expression replacement. Casting to a zone-less type keeps the result
+free of the session zone: no daylight-saving gap can shift a value. Every step is a
+built-in expression, so parsing stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -16,37 +19,29 @@ from pyspark.sql import functions as F
 
 # Java regular expressions; \z anchors at the very end, so a trailing newline fails.
 YMD_HMS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
-MDY_HM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
-_FIELD_SEPARATORS = "[-/ :]"
+MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+MDY_AS_YMD = "$3-$1-$2 $4:$5:00"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # make_timestamp treats second 60 as the next minute; a till never means that.
-    return F.when(
-        second < 60,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+def _trimmed(col: Column | str) -> Column:
+    return F.btrim(_c(col), F.lit(" "))
 
 
 def _ymd_hms(text: Column) -> Column:
-    p = F.split(text, _FIELD_SEPARATORS)
-    f = [F.element_at(p, i).cast("int") for i in range(1, 7)]
-    return _make(f[0], f[1], f[2], f[3], f[4], f[5])
+    return text.try_cast("timestamp_ntz")
 
 
 def _mdy_hm(text: Column) -> Column:
-    p = F.split(text, _FIELD_SEPARATORS)
-    f = [F.element_at(p, i).cast("int") for i in range(1, 6)]
-    return _make(f[2], f[0], f[1], f[3], f[4], F.lit(0))
+    return F.regexp_replace(text, MDY_HM, MDY_AS_YMD).try_cast("timestamp_ntz")
 
 
 def parse_event_time(col: Column | str) -> Column:
     """Read a raw event time as ``timestamp_ntz``: first format, else second, else NULL."""
-    text = F.btrim(_c(col), F.lit(" "))
+    text = _trimmed(col)
     return (
         F.when(text.rlike(YMD_HMS), _ymd_hms(text))
         .when(text.rlike(MDY_HM), _mdy_hm(text))
@@ -60,7 +55,7 @@ def event_time_format(col: Column | str) -> Column:
     A value is of a format only when it reads as a valid time in it, so an
     impossible date of the right shape is ``unparsed``.
     """
-    text = F.btrim(_c(col), F.lit(" "))
+    text = _trimmed(col)
     return (
         F.when(text.rlike(YMD_HMS) & _ymd_hms(text).isNotNull(), F.lit("ymd_hms"))
         .when(text.rlike(MDY_HM) & _mdy_hm(text).isNotNull(), F.lit("mdy_hm"))

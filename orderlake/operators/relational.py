@@ -85,11 +85,23 @@ def top_per_group(
     return out.drop("_rank")
 
 
-def require_unique_key(dim: DataFrame, key: str, name: str = "dimension") -> None:
-    """Fail when a dimension key repeats: a lookup on it would multiply fact rows."""
-    dup = dim.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{name} has a repeated key {key}={dup[0][key]!r}")
+def dimension_profile(dim: DataFrame, key: str) -> tuple[int, int, object]:
+    """(rows, largest number of rows sharing one key, such a key) in one small job."""
+    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("widest"),
+        F.max_by(F.col(key), F.col("_n")).alias("example"),
+    ).first()
+    return int(row["rows"]), int(row["widest"]), row["example"]
+
+
+def require_unique_key(dim: DataFrame, key: str, name: str = "dimension") -> int:
+    """Fail when a dimension key repeats (a lookup would multiply fact rows); return its rows."""
+    rows, widest, example = dimension_profile(dim, key)
+    if widest > 1:
+        raise ValueError(f"{name} has a repeated key {key}={example!r} on {widest} rows")
+    return rows
 
 
 def lookup_dimension(
@@ -99,20 +111,18 @@ def lookup_dimension(
     *,
     found_col: str | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    check_unique: bool = True,
 ) -> DataFrame:
     """Left lookup of a dimension by exact key, every fact row kept once.
 
-    ``found_col`` names a boolean that is true when the key matched. The dimension
-    is broadcast only after its row count is measured against ``max_broadcast_rows``
-    (a bounded count that stops one row past the limit); a larger one joins by a
-    shuffle on the key, which adaptive execution may still turn into a broadcast.
+    ``found_col`` names a boolean that is true when the key matched. One small job
+    profiles the dimension: a repeated key fails the lookup, and the dimension is
+    broadcast only when its measured row count is within ``max_broadcast_rows``; a
+    larger one joins by a shuffle on the key, which adaptive execution may still turn
+    into a broadcast.
     """
-    if check_unique:
-        require_unique_key(dim, key)
+    rows = require_unique_key(dim, key)
     side = dim.withColumn("_found", F.lit(True)) if found_col else dim
-    small = side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    joined = fact.join(F.broadcast(side) if small else side, key, "left")
+    joined = fact.join(F.broadcast(side) if rows <= max_broadcast_rows else side, key, "left")
     if found_col:
         joined = joined.withColumn(found_col, F.col("_found").isNotNull()).drop("_found")
     return joined
