@@ -128,6 +128,16 @@ class OrderStateStore:
             empty = self.spark.createDataFrame([], schemas.ORDER_EVENTS)
             return self._bucketed(order_states(empty))
 
+    def states_of(self, keys: DataFrame) -> DataFrame:
+        """Stored states of the given orders, reading only their buckets.
+
+        The bucket list is bounded by the bucket count, so it is broadcast, and the
+        scan of the state is pruned to those buckets at run time.
+        """
+        buckets = self._bucketed(keys.select("order_id")).select("bucket").distinct()
+        return (self.states().join(F.broadcast(buckets), "bucket", "left_semi")
+                .join(keys.select("order_id"), "order_id", "left_semi"))
+
     def current(self) -> DataFrame:
         """The stored state as current-orders rows."""
         return resolve_orders(self.states())

@@ -92,7 +92,7 @@ class MonthlyRevenueSink:
     def _delta(self, batch: DataFrame) -> DataFrame:
         incoming = order_states(batch)
         touched = incoming.select("order_id")
-        before = self.store.states().drop("bucket").join(touched, "order_id", "left_semi")
+        before = self.store.states_of(touched).drop("bucket")
         after = merge_states(before.unionByName(incoming), ORDER_LOG)
         old = self._contributions(before).select(
             "store_id", "create_month", (-F.col("lines")).alias("lines"), (-F.col("valued")).alias("valued"),
