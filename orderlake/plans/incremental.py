@@ -112,9 +112,17 @@ class OrderStateStore:
         )
         one.write.mode("append").parquet(self.marks_path)
 
+    def _merged(self, states: DataFrame) -> DataFrame:
+        """Merge partial states so each bucket is whole in one task: one file per bucket.
+
+        Hash partitioning on ``bucket`` already clusters (bucket, order_id), so the
+        merge needs no second shuffle.
+        """
+        return merge_states(states.repartition(self.buckets, "bucket"), ORDER_LOG, by=["bucket"])
+
     def initialize(self, events: DataFrame, mark: dt.datetime | str | None = None) -> None:
         """Replace the state by the compaction of ``events`` and record the mark."""
-        states = self._bucketed(order_states(events))
+        states = self._merged(self._bucketed(event_states(events, ORDER_LOG, parse_event_time)))
         states.write.mode("overwrite").partitionBy("bucket").parquet(self.state_path)
         high = events.agg(F.max("ingest_ts").alias("m"), F.count(F.lit(1)).alias("n")).first()
         chosen = mark_literal(mark) if mark is not None else F.lit(high["m"]).cast("timestamp")
@@ -156,7 +164,7 @@ class OrderStateStore:
         try:
             touched = batch.select("bucket").distinct()
             stored = self.states().join(F.broadcast(touched), "bucket", "left_semi")
-            merged = merge_states(stored.unionByName(batch), ORDER_LOG, by=["bucket"])
+            merged = self._merged(stored.unionByName(batch))
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.state_path))
             if record_mark:
