@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import batch, incremental, items, layers, orders, reports
-from orderlake.sources import Feeds, Workspace
+from orderlake import schemas
+from orderlake.sources import Feeds, Workspace, read_csv
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +93,20 @@ def test_full_batch_run_stores_every_stage(spark, feeds):
     assert sorted(first) == sorted(again)
     counts = spark.read.parquet(ws.path("input_counts")).first()
     assert counts["order_events_count"] == feeds.order_events.count()
+
+
+def test_partitioned_log_pull_reads_only_recent_dates(spark, feeds, scratch):
+    path = f"{scratch}/log"
+    incremental.partition_event_log(feeds.order_events, path)
+    pulled = incremental.read_events_since(spark, path)
+    _same(pulled, incremental.events_since(feeds.order_events))
+    out = io.StringIO()
+    with redirect_stdout(out):
+        pulled.explain("formatted")
+    assert "PartitionFilters: [isnotnull(ingest_date" in out.getvalue()
+
+
+def test_csv_feed_round_trip(spark, feeds, scratch):
+    path = f"{scratch}/order_items.csv"
+    feeds.order_items.write.option("header", True).csv(path)
+    _same(read_csv(spark, path, schemas.ORDER_ITEMS), feeds.order_items)
