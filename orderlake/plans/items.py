@@ -47,10 +47,11 @@ def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_fl
     """Clean, priced and flagged order lines; only duplicates are dropped.
 
     With ``with_discount_flag`` the result also carries ``discount_was_null``, true when
-    the surviving line's raw discount was missing.
+    the surviving line's raw discount was missing, and ``product_name`` (NULL when the
+    product is unknown), which the gold fact needs; one lookup serves both.
     """
     lines = deduplicated_lines(items)
-    catalogue = products.select("product_id", "category", "is_active")
+    catalogue = products.select("product_id", "category", "is_active", "product_name")
     looked_up = lookup_dimension(lines, catalogue, "product_id", found_col="_known")
     out = looked_up.select(
         "order_item_id", "order_id", "product_id", "quantity",
@@ -64,8 +65,9 @@ def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_fl
         (F.col("price") < 0).alias("has_negative_price"),
         net_revenue("quantity", "price", "discount").alias("net_revenue"),
         F.col("discount_amount").isNull().alias("discount_was_null"),
+        "product_name",
     )
-    return out if with_discount_flag else out.drop("discount_was_null")
+    return out if with_discount_flag else out.drop("discount_was_null", "product_name")
 
 
 QUALITY_FLAGS = ["has_zero_qty", "has_zero_price", "has_negative_price", "is_orphan_product"]

@@ -108,13 +108,14 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
 def fct_order_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per clean line whose order is in the state, with order, product and store.
 
-    ``lines`` are clean order lines carrying ``discount_was_null``. The order side is as
-    large as the log, so it joins by a shuffle on ``order_id``; products and stores are
-    looked up behind a size check.
+    ``lines`` are clean order lines carrying ``discount_was_null`` (and ``product_name``,
+    else it is looked up in ``products``). The order side is as large as the log, so it
+    joins by a shuffle on ``order_id``; stores are looked up behind a size check.
     """
     order_cols = orders.select("order_id", "store_id", "customer_id", "current_status", "create_month")
     joined = lines.join(order_cols, "order_id", "inner")
-    joined = lookup_dimension(joined, products.select("product_id", "product_name"), "product_id")
+    if "product_name" not in lines.columns:
+        joined = lookup_dimension(joined, products.select("product_id", "product_name"), "product_id")
     joined = lookup_dimension(joined, stores.select("store_id", "store_name", "state", "tenant_id"), "store_id")
     return joined.select(*FACT_COLUMNS)
 
