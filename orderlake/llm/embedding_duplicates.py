@@ -32,3 +32,193 @@ from orderlake.llm.stored import stored
 
 #: Vectors of a shard on average, most centres, neighbours in a list, candidates looked at for it, factor of pruning.
 SHARD, CENTRES, DEGREE, CANDIDATES, SLACK = 1500, 4096, 24, 64, 1.2
+#: Centres whose shards a vector joins, entries a search keeps, steps it may take, and vectors compared in one task.
+OVERLAP, BEAM, STEPS, MOST = 4, 12, 60, 4000
+#: A search also walks over vectors that are this much below the range, to reach what lies behind them.
+MARGIN = 0.05
+
+
+def unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of length one, in double precision."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
+    flat = flat / np.abs(flat).max(axis=1, keepdims=True)
+    return flat / np.linalg.norm(flat, axis=1, keepdims=True)
+
+
+def pruned(v: np.ndarray) -> np.ndarray:
+    """The neighbours of each vector by robust pruning, -1 where a list is shorter than DEGREE."""
+    n = len(v)
+    few = min(CANDIDATES, n - 1)
+    lists = np.full((n, DEGREE), -1)
+    if few < 1:
+        return lists
+    for at in range(0, n, 500):
+        rows = np.arange(at, min(n, at + 500))
+        near = v[rows] @ v.T
+        near[np.arange(len(rows)), rows] = -2
+        some = np.argpartition(-near, few - 1, axis=1)[:, :few]
+        some = np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
+        far = 1 - np.take_along_axis(near, some, 1)
+        between = 1 - np.einsum("qad,qbd->qab", v[some], v[some])
+        open_ = np.ones(some.shape, bool)
+        line = np.arange(len(rows))
+        for k in range(DEGREE):
+            first = open_.argmax(axis=1)
+            has = open_[line, first]
+            if not has.any():
+                break
+            lists[rows[has], k] = some[line, first][has]
+            open_ &= SLACK * between[line, first] > far
+            open_[line, first] = False
+    return lists
+
+
+def search(v: np.ndarray, lists: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (a, b), a < b, with a cosine of ``least`` or more that searches over the graph reach."""
+    n = len(v)
+    rows = np.arange(n)[:, None]
+    medoid = int((v @ v.mean(axis=0)).argmax())
+    beam = np.full((n, BEAM), -1)
+    beam[:, 0] = medoid
+    near = np.full((n, BEAM), -3.0)
+    near[:, 0] = v @ v[medoid]
+    done = beam < 0
+    for _ in range(STEPS):
+        todo = np.flatnonzero(~done.all(axis=1))
+        if not len(todo):
+            break
+        pick = np.where(done[todo], -4, near[todo]).argmax(axis=1)
+        done[todo, pick] = True
+        new = lists[beam[todo, pick]]
+        new = np.where((new[:, :, None] == beam[todo][:, None, :]).any(axis=2), -1, new)
+        score = np.where(new >= 0, np.einsum("qd,qkd->qk", v[todo], v[new]), -3.0)
+        ids, scores = np.concatenate([beam[todo], new], 1), np.concatenate([near[todo], score], 1)
+        seen = np.concatenate([done[todo], new < 0], 1)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :BEAM]
+        beam[todo], near[todo], done[todo] = (np.take_along_axis(x, best, 1) for x in (ids, scores, seen))
+    reach = (near >= least - MARGIN) & (beam >= 0)
+    edge = np.unique((rows * n + beam)[reach])
+    seen, found = edge, [edge]
+    while len(edge):  # expand over everything in range
+        query, node = edge // n, edge % n
+        new = lists[node]
+        keys = np.unique((query[:, None] * n + new)[new >= 0])
+        keys = keys[~np.isin(keys, seen, assume_unique=True)]
+        score = np.concatenate([np.einsum("qd,qd->q", v[k // n], v[k % n]) for k in np.array_split(keys, 1 + len(keys) // 200_000)])
+        seen = np.union1d(seen, keys)
+        edge = keys[score >= least - MARGIN]
+        found.append(edge)
+    pairs = np.concatenate(found)
+    low, high = np.minimum(pairs // n, pairs % n), np.maximum(pairs // n, pairs % n)
+    pairs = np.unique((low * n + high)[low < high])
+    low, high = pairs // n, pairs % n
+    exact = np.concatenate([np.einsum("qd,qd->q", v[a], v[b]) for a, b in zip(np.array_split(low, 1 + len(low) // 200_000), np.array_split(high, 1 + len(low) // 200_000), strict=True)])
+    return low[exact >= least], high[exact >= least]
+
+
+CELL = ["shard", "low", "high"]
+
+
+def _shards(distinct: DataFrame) -> DataFrame:
+    """Each vector once for every shard that it joins, large shards as pairs of parts."""
+    n = distinct.count()
+    k = min(CENTRES, max(1, ceil(n / SHARD)))
+    chosen = distinct.orderBy(F.xxhash64("node"), "node").limit(k).select("vector").toArrow()  # at most CENTRES vectors
+    centres = unit(chosen.column("vector")) if n else np.zeros((1, 1))
+
+    def assign(batches):
+        for b in batches:
+            if b.num_rows:
+                near = unit(b.column("vector")) @ centres.T
+                best = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
+                at = np.repeat(np.arange(b.num_rows), best.shape[1])
+                rows = b.take(pa.array(at))
+                yield pa.record_batch([rows.column("node"), rows.column("vector"), pa.array(best.ravel(), pa.int32())], names=["node", "vector", "shard"])
+
+    kind = distinct.schema["vector"].dataType.simpleString()
+    rows = stored(distinct.select("node", "vector").mapInArrow(assign, f"node long, vector {kind}, shard int"), "shards")
+    cuts = rows.groupBy("shard").agg(F.ceil(F.count("*") / MOST).cast("int").alias("cuts"))
+    rows = rows.join(cuts, "shard").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    return rows.select("shard", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "vector")
+
+
+def _build(shard: pa.Table) -> pa.Table:
+    node, lists = shard.column("node").to_numpy(), pruned(unit(shard.column("vector")))
+    return pa.table({"node": node, "near": pa.array([node[x[x >= 0]] for x in lists], pa.list_(pa.int64()))})
+
+
+def _search(least: float):
+    def run(shard: pa.Table) -> pa.Table:
+        node = shard.column("node").to_numpy()
+        order = np.argsort(node)
+        near = shard.column("near").combine_chunks()
+        size = near.value_lengths().to_numpy()
+        flat, owner = near.flatten().to_numpy(), np.repeat(np.arange(len(node)), size)
+        place = np.searchsorted(node[order], flat).clip(max=len(node) - 1)
+        here = node[order][place] == flat  # neighbours that other shards know and this one does not are left out
+        flat, owner = order[place[here]], owner[here]
+        starts = np.searchsorted(owner, np.arange(len(node)))
+        rank = np.arange(len(owner)) - starts[owner]
+        lists = np.full((len(node), int(rank.max(initial=0)) + 1), -1)
+        lists[owner, rank] = flat
+        a, b = search(unit(shard.column("vector")), lists, least)
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+    return run
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of vec_id and embedding.
+
+    n_links: other vectors with a cosine of ``least`` or more; component_id: the smallest id
+    reachable over links; kept: whether that is the row's own.
+    """
+    size = vectors.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    usable = F.coalesce(
+        (F.size("embedding") == (size["n"] if size else 0))
+        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        & F.exists("embedding", lambda x: x != 0),
+        F.lit(False),
+    )
+    rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
+    rows = stored(rows.withColumns({"row": F.monotonically_increasing_id(), "key": F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector"), F.hash("vector")))}), "vectors")
+    distinct = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("node"), F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = stored(distinct, "distinct")
+    cells = _shards(distinct)
+    lists = cells.groupBy(*CELL).applyInArrow(_build, "node long, near array<long>")
+    united = lists.groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"))
+    links = cells.join(united, "node").groupBy(*CELL).applyInArrow(_search(least), "a long, b long")
+    links = stored(links.distinct(), "links")
+    both = links.union(links.select("b", "a"))
+    copies = distinct.select(F.col("node").alias("b"), "copies")
+    others = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    grouped = distinct.select("key", "node", "first", "copies").join(components(links), "node", "left").join(others, "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    ids = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
+    known = grouped.join(ids, "component").select("key", "smallest", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
+    out = rows.join(known, "key", "left").select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("smallest", "vec_id").alias("component_id"))
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def audit(vectors: DataFrame, found: DataFrame, least: float = 0.9, queries: int = 1000) -> float:
+    """The share of links of up to ``queries`` vectors, chosen by a hash, that ``found`` has; by a full scan."""
+    some = vectors.join(found.where("n_links IS NOT NULL").select("vec_id", "n_links"), "vec_id").where("embedding IS NOT NULL").orderBy(F.xxhash64("vec_id"), "vec_id").limit(queries).toArrow()
+    if not some.num_rows:
+        return 1.0
+    wanted = unit(some.column("embedding"))
+
+    def count(batches):
+        for b in batches:
+            if b.num_rows:
+                yield pa.record_batch([pa.array(np.arange(len(wanted))), pa.array((wanted @ unit(b.column("embedding")).T >= least).sum(axis=1))], names=["query", "n"])
+
+    true = vectors.where("embedding IS NOT NULL").select("embedding").mapInArrow(count, "query long, n long").agg(F.sum("n")).first()[0] - some.num_rows
+    return sum(some.column("n_links").to_pylist()) / true if true else 1.0
+
+
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding with its links and its group of near-duplicates."""
+    return near_duplicates(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
