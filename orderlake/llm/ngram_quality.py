@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE, SYMBOLS = r"[\x20\x09-\x0D]+", r"[#*$%&|<>]"
+SPACE, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 #: Buckets of hashed words and pairs; the most trusted texts that are counted; the least mean log ratio.
 BUCKETS, TRUSTED, LEAST_RATIO = 1 << 14, 20_000, -0.5
 #: Words of a window whose repeats count.
@@ -26,15 +26,13 @@ WINDOW = 8
 
 def words(text: Column) -> Column:
     """The text's words as an array; runs of white space part them."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{SPACE}|{SPACE}$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "), " "), "")
 
 
 def buckets(words_: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours."""
+    """Buckets of all words and of all pairs of neighbours; the last word is paired with nothing."""
     bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(BUCKETS)).cast("int")
-    pairs = F.zip_with(words_, F.slice(words_, 2, F.greatest(F.size(words_), F.lit(1))), lambda a, b: F.when(b.isNotNull(), bucket(a, b)))
-    return F.concat(F.transform(words_, lambda w: bucket(w)), F.filter(pairs, lambda b: b.isNotNull()))
+    return F.concat(F.transform(words_, lambda w: bucket(w)), F.zip_with(words_, F.slice(words_, 2, F.greatest(F.size(words_), F.lit(1))), lambda a, b: bucket(a, b)))
 
 
 def repeated_window_words(words_: Column, window: int = WINDOW) -> Column:
@@ -89,14 +87,15 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATI
     """
     ratios = F.split(F.lit(",".join(map(repr, log_ratios(docs, trusted)))), ",").cast("array<double>")  # folded to a constant
     own = words(F.col("text"))
+    without = lambda letters: F.translate("text", letters, "")
     split = docs.select("doc_id", "text", own.alias("words"))
     split = split.withColumns({"hashes": repeated_window_words(F.col("words")), "buckets": buckets(F.col("words"))})
     plain = F.coalesce(F.size("hashes") == F.size(F.array_distinct("hashes")), F.lit(True))
     counted = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.coalesce(F.length(F.regexp_replace("text", SPACE, "")), F.lit(0)).cast("long").alias("word_chars"),
-        F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+        F.coalesce(F.length(without(SPACE)), F.lit(0)).cast("long").alias("word_chars"),
+        F.coalesce(F.length("text") - F.length(without(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         F.when(plain, F.lit(0)).otherwise(covered(F.col("hashes"))).cast("long").alias("n_repeat_words"),
         (F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(ratios, b)) / F.greatest(F.size("buckets"), F.lit(1))).alias("ratio"),
