@@ -75,4 +75,6 @@ def utc_date(col: Column | str) -> Column:
 
 def epoch_micros_ntz(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+    col = _c(col)
+    seconds = F.unix_date(col.cast("date")).cast("long") * 86_400 + F.hour(col) * 3_600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")

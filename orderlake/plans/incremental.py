@@ -151,9 +151,9 @@ class OrderStateStore:
         return resolve_orders(self.states())
 
     def mark(self):
-        """The last recorded mark (None before any run)."""
+        """The mark of the newest run (None before any run); a rebuild may set it back."""
         try:
-            row = self.spark.read.parquet(self.marks_path).agg(F.max("mark").alias("m")).first()
+            row = self.spark.read.parquet(self.marks_path).agg(F.max_by("mark", "written_at").alias("m")).first()
         except AnalysisException:
             return None
         return row["m"]

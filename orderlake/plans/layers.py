@@ -79,20 +79,33 @@ def load_bronze(feeds: Feeds, bronze_root: str, load_id: str | None = None) -> D
     return counts
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
-    """A bronze copy, all loads, typed back to the feed's declared schema."""
+def read_bronze(spark: SparkSession, bronze_root: str, name: str, load_id: str | None = None) -> DataFrame:
+    """A bronze copy, all loads or one of them, typed back to the feed's declared schema."""
     raw = spark.read.parquet(f"{bronze_root}/{name}")
+    if load_id is not None:
+        raw = raw.where(F.col(LOAD_ID) == load_id)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEEDS[name].fields]
     return raw.select(*cols)
 
 
+def newest_load(spark: SparkSession, bronze_root: str) -> str | None:
+    """The latest load that is complete: feeds are copied in order, so it has reached the last one."""
+    last = spark.read.parquet(f"{bronze_root}/{FEED_NAMES[-1]}")
+    return last.agg(F.max_by(F.col(LOAD_ID).cast("string"), LOADED_AT)).first()[0]
+
+
+def read_newest(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
+    """A reference table as the newest complete load delivered it."""
+    return read_bronze(spark, bronze_root, name, newest_load(spark, bronze_root))
+
+
 # Silver --------------------------------------------------------------------------------
 
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
     """Rebuild the silver tables from bronze (overwrite); rows written per table."""
     events = read_bronze(spark, bronze_root, "order_events")
     items = read_bronze(spark, bronze_root, "order_items")
-    products = read_bronze(spark, bronze_root, "products")
+    products = read_newest(spark, bronze_root, "products")
     orders = materialize(current_orders(events), f"{silver_root}/stg_current_orders", mode="overwrite")
     lines = materialize(clean_order_items(items, products, with_discount_flag=True),
                         f"{silver_root}/stg_order_items_flagged", mode="overwrite")
@@ -220,8 +233,8 @@ def rebuild_from_bronze(spark: SparkSession, bronze_root: str, silver_root: str,
     build_silver(spark, bronze_root, silver_root).collect()
     orders = read_table(spark, f"{silver_root}/stg_current_orders")
     lines = read_table(spark, f"{silver_root}/stg_order_items_flagged")
-    products = read_bronze(spark, bronze_root, "products")
-    stores = read_bronze(spark, bronze_root, "stores")
+    products = read_newest(spark, bronze_root, "products")
+    stores = read_newest(spark, bronze_root, "stores")
     write_fact(fct_order_revenue(orders, lines, products, stores), fact_path, mode="overwrite")
     store.initialize(read_bronze(spark, bronze_root, "order_events"))
     return read_fact(spark, fact_path)

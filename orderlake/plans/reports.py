@@ -91,9 +91,11 @@ def revenue_total(orders: DataFrame, clean: DataFrame, month: dt.date | str = DE
 def revenue_per_store_with_total(
     orders: DataFrame, clean: DataFrame, month: dt.date | str = DEFAULT_MONTH
 ) -> DataFrame:
-    """The per-store report plus one total row with a NULL ``store_id`` (a rollup)."""
+    """The per-store report plus one total row with a NULL ``store_id``, also for a month without lines."""
     lines = completed_lines_in_month(orders, clean, month)
-    return lines.rollup("store_id").agg(exact_sum("net_revenue").cast("double").alias("net_revenue"))
+    stores = lines.groupBy("store_id").agg(exact_sum("net_revenue").alias("net_revenue"))
+    total = stores.agg(F.sum("net_revenue").alias("net_revenue")).select(F.lit(None).cast("string").alias("store_id"), "net_revenue")
+    return stores.unionByName(total).withColumn("net_revenue", F.col("net_revenue").cast("double"))
 
 
 def inactive_product_revenue(orders: DataFrame, clean: DataFrame, month: dt.date | str = DEFAULT_MONTH) -> DataFrame:

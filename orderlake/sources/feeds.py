@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
@@ -20,11 +21,15 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parqu
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV with a header; an empty field is NULL. Without a schema, types are inferred."""
+    """Read a CSV with a header; an empty field is NULL. Without a schema, types are inferred.
+
+    With a schema, columns are found by their name in the header, whatever their order.
+    """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    named = reader.csv(path)
+    return named.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 @dataclass
