@@ -48,14 +48,15 @@ class TokenIds:
     def _learn(self, words: list[bytes]) -> None:
         if len(self.memory) > MEMORY:
             self.memory = dict(islice(self.memory.items(), MEMORY // 2))
-        new = set(words) - self.memory.keys()
+        new = {w for w in words if w not in self.memory}
         # punctuation after a plain letter or digit is always a piece of its own
         ends = {}
         for w in new:
             stem = w.rstrip(_PUNCTUATION)
             if len(stem) < len(w) and stem[-1:].isalnum():
                 ends[w] = (stem, w[len(stem) :])
-        wanted = list(((new - ends.keys()) | {p for pair in ends.values() for p in pair}) - self.memory.keys())
+        parts = {p for pair in ends.values() for p in pair} | {w for w in new if w not in ends}
+        wanted = [p for p in parts if p not in self.memory]
         for at in range(0, len(wanted), 500):
             some = wanted[at : at + 500]
             ids = np.array(self.tool.encode(self.mark.join(w.decode() for w in some), add_special_tokens=False).ids, "<u4")
