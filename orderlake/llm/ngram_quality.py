@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 #: Buckets of hashed words and pairs; the most trusted texts that are counted; the least mean log ratio.
 BUCKETS, TRUSTED, LEAST_RATIO = 1 << 14, 20_000, -0.5
 #: Words of a window whose repeats count.
@@ -26,20 +26,29 @@ WINDOW = 8
 
 def words(text: Column) -> Column:
     """The text's words as an array; runs of white space part them."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "), " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def buckets(words_: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours; the last word is paired with nothing."""
-    bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(BUCKETS)).cast("int")
-    return F.concat(F.transform(words_, lambda w: bucket(w)), F.zip_with(words_, F.slice(words_, 2, F.greatest(F.size(words_), F.lit(1))), lambda a, b: bucket(a, b)))
+def chained(hashes: Column, distance: int) -> Column:
+    """Each hash joined with the one so many places on; the last ones join with nothing."""
+    later = F.slice(hashes, 1 + distance, F.greatest(F.size(hashes), F.lit(1)))
+    return F.zip_with(hashes, later, lambda a, b: F.xxhash64(a, b))
 
 
-def repeated_window_words(words_: Column, window: int = WINDOW) -> Column:
-    """How many words lie in windows that occur twice or more in the same array."""
-    n = F.size(words_)
-    hashes = F.transform(F.sequence(F.lit(1), n - window + 1), lambda i: F.xxhash64(F.slice(words_, i, window)))
-    return F.when(n > window, hashes)
+def with_hashes(split: DataFrame) -> DataFrame:
+    """Add word_hashes and pair_hashes, of all words and all pairs of neighbours, to rows with words."""
+    hashed = split.withColumn("word_hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    return hashed.withColumn("pair_hashes", chained(F.col("word_hashes"), 1))
+
+
+def bucket(hash_: Column) -> Column:
+    return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
+
+
+def window_hashes(pairs: Column) -> Column:
+    """Hashes of all windows of WINDOW = 8 words, from those of pairs: two pairs make four words, two fours eight."""
+    n = F.size(pairs)
+    return F.when(n > WINDOW, F.slice(chained(chained(pairs, 2), 4), 1, F.greatest(n - WINDOW + 1, F.lit(0))))
 
 
 def covered(hashes: Column, window: int = WINDOW) -> Column:
@@ -69,7 +78,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("good", F.lit(1))
     known = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")  # at most TRUSTED ids
-    seen = known.select("good", F.explode(buckets(words(F.col("text")))).alias("bucket"))
+    hashed = with_hashes(known.select("good", words(F.col("text")).alias("words")))
+    seen = hashed.select("good", F.explode(F.concat("word_hashes", "pair_hashes")).alias("hash")).select("good", bucket(F.col("hash")).alias("bucket"))
     counts = seen.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()  # at most BUCKETS rows
     everywhere, good = [0] * BUCKETS, [0] * BUCKETS
     for row in counts:
@@ -86,19 +96,18 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATI
     docs: doc_id and text; trusted: doc_id of texts that stand for good ones.
     """
     ratios = F.split(F.lit(",".join(map(repr, log_ratios(docs, trusted)))), ",").cast("array<double>")  # folded to a constant
-    own = words(F.col("text"))
-    without = lambda letters: F.translate("text", letters, "")
-    split = docs.select("doc_id", "text", own.alias("words"))
-    split = split.withColumns({"hashes": repeated_window_words(F.col("words")), "buckets": buckets(F.col("words"))})
+    split = with_hashes(docs.select("doc_id", "text", words(F.col("text")).alias("words")))
+    split = split.withColumn("hashes", window_hashes(F.col("pair_hashes")))
+    summed = lambda hashes: F.aggregate(hashes, F.lit(0.0), lambda total, h: total + F.get(ratios, bucket(h)))
     plain = F.coalesce(F.size("hashes") == F.size(F.array_distinct("hashes")), F.lit(True))
     counted = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.coalesce(F.length(without(SPACE)), F.lit(0)).cast("long").alias("word_chars"),
-        F.coalesce(F.length("text") - F.length(without(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.size(F.split(F.coalesce("text", F.lit("")), SYMBOLS)) - 1).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         F.when(plain, F.lit(0)).otherwise(covered(F.col("hashes"))).cast("long").alias("n_repeat_words"),
-        (F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(ratios, b)) / F.greatest(F.size("buckets"), F.lit(1))).alias("ratio"),
+        ((summed("word_hashes") + summed("pair_hashes")) / F.greatest(2 * F.size("words"), F.lit(1))).alias("ratio"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least))
