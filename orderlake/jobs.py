@@ -14,7 +14,7 @@ from orderlake.operators.relational import preview
 from orderlake.plans import audits, batch, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
-from orderlake.plans import reports
+from orderlake.plans import refresh, reports
 from orderlake.sources.feeds import Feeds
 from orderlake.sources.tables import Workspace, materialize
 
@@ -290,6 +290,14 @@ def check_deleted_not_completed(spark: SparkSession, source_dir: str) -> DataFra
     return audits.check_deleted_not_completed(orders_plan.order_states(Feeds(spark, source_dir).order_events))
 
 
+def orders_per_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orders_per_store_month(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
+
+
+def refund_rate_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.refund_rate_per_store(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
+
+
 # Layers ------------------------------------------------------------------------------
 
 def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,3 +402,14 @@ def apply_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def replay_loads_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
     root = Workspace.fresh(spark, "replay").path("current_orders")
     return incremental.replay_loads_incrementally(spark, Feeds(spark, source_dir).order_events, root)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four runs from nothing: up to September, October and November 2024, then all; one row per run."""
+    feeds, ws = Feeds(spark, source_dir), Workspace.fresh(spark, "incremental")
+    incremental.partition_event_log(feeds.order_events, ws.path("events"))
+    lines = items_plan.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
+    lines = materialize(lines, ws.path("lines"))
+    tables = refresh.Refresh(spark, ws.path("events"), incremental.OrderStateStore(spark, ws.path("state")), ws.path("fact"))
+    ends = ["2024-09-01", "2024-10-01", "2024-11-01", None]
+    return refresh.run_report(spark, [tables.run(lines, feeds.products, feeds.stores, end) for end in ends])

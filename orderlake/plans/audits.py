@@ -222,6 +222,19 @@ def orders_changing_store(events: DataFrame) -> DataFrame:
     )
 
 
+def orders_per_store_month(orders: DataFrame) -> DataFrame:
+    """Current orders per store, create month and status; NULL is a value of its own in each."""
+    return orders.groupBy("store_id", "create_month", "current_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def refund_rate_per_store(orders: DataFrame) -> DataFrame:
+    """Share of a store's orders created in a month that are refunded, voided or deleted now."""
+    lost = ["refunded", "voided", "deleted"]
+    counts = orders.where(F.col("create_month").isNotNull()).groupBy("store_id", "create_month").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col("current_status") == s).alias(s) for s in lost])
+    return counts.withColumn("refund_rate", (F.col("refunded") + F.col("voided") + F.col("deleted")) / F.col("orders"))
+
+
 def orders_per_month(orders: DataFrame) -> DataFrame:
     """Current orders per create month, any status; NULL is one month."""
     return orders.groupBy("create_month").agg(F.count(F.lit(1)).alias("orders"))

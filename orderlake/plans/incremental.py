@@ -7,11 +7,11 @@ never dropped. Because order states merge with max/min (see
 same answer as recomputing from the whole log, in any batch split or order, and a
 batch applied twice changes nothing.
 
-Stored state layout: Parquet partitioned by ``bucket = pmod(xxhash64(order_id), n)``.
-An upsert rewrites only the buckets the batch touches, with dynamic partition
-overwrite; untouched buckets keep their files. The mark is appended to a mark log only
-after the state write has committed, so a failed run is re-run from the old mark and
-re-applies its batch harmlessly.
+Stored state layout: each batch adds one folder with the states of the orders it touches,
+and readers merge the folders. A folder counts once the commit log names it, in the same
+record as the new mark. A run that breaks off therefore changes nothing, and is run again
+from the old mark. When the added folders hold as many states as the base, or there are
+many of them, a new base is written. Older folders stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -21,39 +21,46 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from orderlake import schemas
 from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import materialize, read_table
+from orderlake.sources.tables import CommitLog, materialize
 
 DEFAULT_MARK = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
-DEFAULT_BUCKETS = 64
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+#: Added state folders after which a new base is written.
+MOST_PARTS = 32
 
 
-def mark_literal(mark: dt.datetime | str) -> F.Column:
-    """An ingestion mark as a timestamp literal; naive datetimes are taken as UTC."""
+def mark_micros(mark: dt.datetime | str | int) -> int:
+    """An ingestion mark in microseconds since 1970; naive datetimes are taken as UTC."""
+    if isinstance(mark, int):
+        return mark
     if isinstance(mark, str):
         mark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
     if mark.tzinfo is None:
         mark = mark.replace(tzinfo=dt.timezone.utc)
-    return F.lit(mark).cast("timestamp")
+    return (mark - EPOCH) // dt.timedelta(microseconds=1)
 
 
-def events_since(log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+def mark_literal(mark: dt.datetime | str | int) -> F.Column:
+    """An ingestion mark as a timestamp literal."""
+    return F.timestamp_micros(F.lit(mark_micros(mark)))
+
+
+def events_since(log: DataFrame, mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """Rows ingested strictly after the mark, repeats kept."""
     return log.where(F.col("ingest_ts") > mark_literal(mark))
 
 
-def events_until(log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+def events_until(log: DataFrame, mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """Rows ingested at or before the mark."""
     return log.where(F.col("ingest_ts") <= mark_literal(mark))
 
 
-def next_watermark(log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+def next_watermark(log: DataFrame, mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """One row: the mark the next run starts from, and the rows this run pulls."""
     pulled = events_since(log, mark)
     return pulled.agg(
@@ -62,7 +69,7 @@ def next_watermark(log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK) -> Da
     )
 
 
-def current_orders_as_of(log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+def current_orders_as_of(log: DataFrame, mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """The current-state table as it stood at an ingestion mark."""
     return resolve_orders(order_states(events_until(log, mark)))
 
@@ -77,7 +84,7 @@ def partition_event_log(log: DataFrame, path: str, *, mode: str = "errorifexists
     return materialize(with_ingest_date(log), path, mode=mode, partition_by=["ingest_date"])
 
 
-def read_events_since(spark: SparkSession, path: str, mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+def read_events_since(spark: SparkSession, path: str, mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """Pull from a log stored by :func:`partition_event_log`, reading only dates from the mark's."""
     m = mark_literal(mark)
     log = spark.read.parquet(path)
@@ -85,106 +92,89 @@ def read_events_since(spark: SparkSession, path: str, mark: dt.datetime | str =
 
 
 class OrderStateStore:
-    """Persistent, bucketed current-order state with an append-only mark log."""
+    """Persistent current-order state: a base, the batches merged since, and the mark."""
+
+    COMMITS = "version long, base long, folder string, states long, mark_micros long, rows long"
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.root}/marks"
-
-    def _bucketed(self, states: DataFrame) -> DataFrame:
-        return states.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int"))
-
-    def _record_mark(self, mark_col: F.Column, rows: F.Column) -> None:
-        one = self.spark.range(1).select(
-            mark_col.cast("timestamp").alias("mark"),
-            rows.cast("bigint").alias("rows"),
-            F.current_timestamp().alias("written_at"),
-            F.lit(uuid.uuid4().hex).alias("run_id"),
-        )
-        one.write.mode("append").parquet(self.marks_path)
-
-    def _merged(self, states: DataFrame) -> DataFrame:
-        """Merge partial states so each bucket is whole in one task: one file per bucket.
-
-        Hash partitioning on ``bucket`` already clusters (bucket, order_id), so the
-        merge needs no second shuffle.
-        """
-        return merge_states(states.repartition(self.buckets, "bucket"), ORDER_LOG, by=["bucket"])
-
-    def initialize(self, events: DataFrame, mark: dt.datetime | str | None = None) -> None:
-        """Replace the state by the compaction of ``events`` and record the mark."""
-        states = self._merged(self._bucketed(event_states(events, ORDER_LOG, parse_event_time)))
-        states.write.mode("overwrite").partitionBy("bucket").parquet(self.state_path)
-        high = events.agg(F.max("ingest_ts").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        chosen = mark_literal(mark) if mark is not None else F.lit(high["m"]).cast("timestamp")
-        self._record_mark(chosen, F.lit(high["n"]))
+        self.log = CommitLog(spark, f"{self.root}/commits", self.COMMITS)
+        self.empty = order_states(spark.createDataFrame([], schemas.ORDER_EVENTS))
+
+    def commits(self) -> list:
+        """Records of the newest base and the batches after it, oldest first."""
+        last = self.log.read().orderBy(F.desc("version")).first()
+        return self.log.read().where(F.col("version") >= last["base"]).orderBy("version").collect() if last else []
+
+    def _parts(self) -> DataFrame:
+        folders = [c["folder"] for c in self.commits()]
+        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
+
+    def _commit(self, states: DataFrame, mark: int | None, rows: int, *, base: bool) -> None:
+        commits = self.commits()
+        version = commits[-1]["version"] + 1 if commits else 0
+        first = version if base or not commits else commits[0]["version"]
+        folder = f"{self.root}/states/{version:08d}-{uuid.uuid4().hex[:12]}"
+        self.log.append(version, first, folder, materialize(states, folder).count(), mark, rows)
+
+    def initialize(self, events: DataFrame, mark: dt.datetime | str | int | None = None) -> None:
+        """Replace the state by the compaction of ``events``; the mark is theirs unless given."""
+        high = events.agg(F.max(F.unix_micros("ingest_ts")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+        self._commit(order_states(events), high["m"] if mark is None else mark_micros(mark), high["n"], base=True)
 
     def states(self) -> DataFrame:
-        """The stored mergeable states (with their bucket); empty before the first write."""
-        try:
-            return self.spark.read.parquet(self.state_path)
-        except AnalysisException:
-            empty = self.spark.createDataFrame([], schemas.ORDER_EVENTS)
-            return self._bucketed(order_states(empty))
+        """The stored mergeable state of every order; empty before the first write."""
+        return merge_states(self._parts(), ORDER_LOG)
 
     def states_of(self, keys: DataFrame) -> DataFrame:
-        """Stored states of the given orders, reading only their buckets.
-
-        The bucket list is bounded by the bucket count, so it is broadcast, and the
-        scan of the state is pruned to those buckets at run time.
-        """
-        buckets = self._bucketed(keys.select("order_id")).select("bucket").distinct()
-        return (self.states().join(F.broadcast(buckets), "bucket", "left_semi")
-                .join(keys.select("order_id"), "order_id", "left_semi"))
+        """Stored states of the given orders; others are left out before the merge."""
+        wanted = keys.select(F.col("order_id").alias("_wanted"))
+        parts = self._parts().join(wanted, F.col("order_id").eqNullSafe(F.col("_wanted")), "left_semi")
+        return merge_states(parts, ORDER_LOG)
 
     def current(self) -> DataFrame:
         """The stored state as current-orders rows."""
         return resolve_orders(self.states())
 
-    def mark(self):
-        """The mark of the newest run (None before any run); a rebuild may set it back."""
-        try:
-            row = self.spark.read.parquet(self.marks_path).agg(F.max_by("mark", "written_at").alias("m")).first()
-        except AnalysisException:
-            return None
-        return row["m"]
-
-    def upsert(self, batch_events: DataFrame, *, record_mark: bool = True) -> None:
-        """Merge a batch of change rows; only the buckets the batch touches are rewritten."""
-        batch = self._bucketed(order_states(batch_events)).cache()
-        try:
-            touched = batch.select("bucket").distinct()
-            stored = self.states().join(F.broadcast(touched), "bucket", "left_semi")
-            merged = self._merged(stored.unionByName(batch))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.state_path))
-            if record_mark:
-                high = batch_events.agg(F.max("ingest_ts").alias("m"), F.count(F.lit(1)).alias("n")).first()
-                if high["m"] is not None:
-                    self._record_mark(F.greatest(F.lit(high["m"]).cast("timestamp"),
-                                                 F.lit(self.mark()).cast("timestamp")), F.lit(high["n"]))
-        finally:
-            batch.unpersist()
+    def mark_micros(self) -> int | None:
+        """The mark of the newest run in microseconds (None before any run); a rebuild may set it back."""
+        commits = self.commits()
+        return commits[-1]["mark_micros"] if commits else None
+
+    def mark(self) -> dt.datetime | None:
+        """The mark of the newest run as a naive UTC datetime."""
+        mark = self.mark_micros()
+        return None if mark is None else (EPOCH + dt.timedelta(microseconds=mark)).replace(tzinfo=None)
+
+    def merge(self, states: DataFrame, mark: int | None, rows: int) -> None:
+        """Add the states of a batch of ``rows`` change rows; the mark never moves back."""
+        marks = [m for m in (mark, self.mark_micros()) if m is not None]
+        self._commit(states, max(marks, default=None), rows, base=False)
+        base, *added = self.commits()
+        if len(added) > MOST_PARTS or sum(c["states"] for c in added) > base["states"]:
+            self.compact()
+
+    def upsert(self, batch_events: DataFrame) -> None:
+        """Merge a batch of change rows; only the orders it touches are written."""
+        high = batch_events.agg(F.max(F.unix_micros("ingest_ts")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+        if high["n"]:
+            self.merge(order_states(batch_events), high["m"], high["n"])
+
+    def compact(self) -> None:
+        """Write the merged state as a new base."""
+        self._commit(self.states(), self.mark_micros(), 0, base=True)
 
 
 def upsert_current_orders(store: OrderStateStore, log: DataFrame,
-                          mark: dt.datetime | str = DEFAULT_MARK) -> DataFrame:
+                          mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """Build the stored state up to the mark, merge everything after it, return the state."""
     store.initialize(events_until(log, mark), mark)
     store.upsert(events_since(log, mark))
     return store.current()
 
 
-def apply_late_events(store: OrderStateStore, log: DataFrame, mark: dt.datetime | str = DEFAULT_MARK,
+def apply_late_events(store: OrderStateStore, log: DataFrame, mark: dt.datetime | str | int = DEFAULT_MARK,
                       batches: int = 3) -> DataFrame:
     """Apply the rows after the mark in several batches that ignore time order.
 
@@ -243,21 +233,12 @@ def replay_loads(store: OrderStateStore, log: DataFrame, loads: list, on_step=No
     """Apply the given loads one at a time through :meth:`OrderStateStore.upsert`.
 
     ``on_step(load)`` runs after each load has been applied and its mark recorded.
+    A load is a collected timestamp, or microseconds, which no clock change makes ambiguous.
     Meant for a bounded list of loads (a backfill of a few days); the whole log at
     once goes through :func:`replay_loads_incrementally`.
     """
     for load in loads:
-        store.upsert(log.where(F.col("ingest_ts") == F.lit(load).cast("timestamp")))
+        instant = mark_literal(load) if isinstance(load, int) else F.lit(load).cast("timestamp")
+        store.upsert(log.where(F.col("ingest_ts") == instant))
         if on_step is not None:
             on_step(load)
-
-
-MARKS_SCHEMA = T.StructType([
-    T.StructField("mark", T.TimestampType()), T.StructField("rows", T.LongType()),
-    T.StructField("written_at", T.TimestampType()), T.StructField("run_id", T.StringType()),
-])
-
-
-def read_marks(spark: SparkSession, root: str) -> DataFrame:
-    """The mark log of a state store."""
-    return read_table(spark, f"{root}/marks", schema=MARKS_SCHEMA)

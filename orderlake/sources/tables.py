@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -79,3 +80,26 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+class CommitLog:
+    """Short records, each appended as one small file.
+
+    A table folder counts only once a record names it, so what a broken write left behind is
+    never read. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def append(self, *values) -> None:
+        self.spark.createDataFrame([values], self.schema).coalesce(1).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All records; none before the first append. Any other trouble with the log is raised."""
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)

@@ -9,7 +9,7 @@ whose event time is too old, but a late refund for an order of any age must stil
 land. State lives in stored tables instead of streaming state stores:
 
 * the bronze log is a file sink (exactly-once through its commit log);
-* the current-order state is the bucketed :class:`OrderStateStore`, merged from each
+* the current-order state is the :class:`OrderStateStore`, merged from each
   micro-batch in ``foreachBatch``; the merge is idempotent, so a re-executed batch
   changes nothing;
 * monthly revenue is maintained by deltas. For each micro-batch the change of the
@@ -21,21 +21,23 @@ land. State lives in stored tables instead of streaming state stores:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from orderlake import schemas
 from orderlake.functions.money import SUM_TYPE
 from orderlake.operators.cdc import merge_states
 from orderlake.plans.incremental import OrderStateStore
 from orderlake.plans.orders import EVENT_COLUMNS, ORDER_LOG, order_states, resolve_orders
+from orderlake.sources.tables import CommitLog, materialize
 
 REPORT_COLUMNS = ["store_id", "create_month", "lines", "net_revenue"]
 
 
-def events_stream(spark: SparkSession, landing_dir: str, *, files_per_trigger: int = 1) -> DataFrame:
+def events_stream(spark: SparkSession, landing_dir: str, *, files_per_trigger: int = 1000) -> DataFrame:
     """The change log as a stream of the Parquet files landing in a folder (glob allowed)."""
     return (spark.readStream.schema(schemas.ORDER_EVENTS)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
@@ -62,20 +64,13 @@ def stream_current_orders(events: DataFrame, store: OrderStateStore, checkpoint:
             .trigger(availableNow=True).start())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class MonthlyRevenueSink:
     """Monthly revenue per store, kept current from order-state changes.
 
     ``order_lines`` holds per-order line counts and exact revenue (``lines``,
-    ``revenue``), built once from the clean lines. Report versions are stored under
-    ``{root}/report/batch=N``; the newest version is the report.
+    ``revenue``), built once from the clean lines. Every batch writes its delta and a new
+    version of the report, each in a folder that counts once the commit log names it; the
+    report of the newest batch is the report, also when it has no rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: OrderStateStore, order_lines: DataFrame):
@@ -83,6 +78,7 @@ class MonthlyRevenueSink:
         self.root = root.rstrip("/")
         self.store = store
         self.order_lines = order_lines
+        self.log = CommitLog(spark, f"{self.root}/commits", "kind string, batch long, folder string")
 
     def _contributions(self, states: DataFrame) -> DataFrame:
         orders = resolve_orders(states).where(
@@ -92,7 +88,7 @@ class MonthlyRevenueSink:
     def _delta(self, batch: DataFrame) -> DataFrame:
         incoming = order_states(batch)
         touched = incoming.select("order_id")
-        before = self.store.states_of(touched).drop("bucket")
+        before = self.store.states_of(touched)
         after = merge_states(before.unionByName(incoming), ORDER_LOG)
         old = self._contributions(before).select(
             "store_id", "create_month", (-F.col("lines")).alias("lines"), (-F.col("valued")).alias("valued"),
@@ -100,38 +96,34 @@ class MonthlyRevenueSink:
         new = self._contributions(after).select("store_id", "create_month", "lines", "valued", "revenue")
         return _summed(old.unionByName(new))
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.root}/report/batch={batch_id:012d}"
+    def _newest(self, kind: str):
+        return self.log.read().where(F.col("kind") == kind).orderBy(F.desc("batch")).first()
 
-    def previous(self, batch_id: int) -> DataFrame | None:
-        """The newest report version before ``batch_id``, or None."""
-        if not _exists(self.spark, f"{self.root}/report"):
-            return None
-        versions = self.spark.read.parquet(f"{self.root}/report")
-        older = versions.where(F.col("batch") < batch_id)
-        last = older.agg(F.max("batch").alias("b")).first()["b"]
-        if last is None:
-            return None
-        return older.where(F.col("batch") == last).drop("batch")
+    def _store(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        folder = f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        stored = materialize(rows, folder)
+        self.log.append(kind, batch_id, folder)
+        return stored
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delta_path = f"{self.root}/deltas/batch={batch_id:012d}"
-        if not _exists(self.spark, delta_path):
-            self._delta(batch).write.mode("overwrite").parquet(delta_path)
-        self.store.upsert(batch)
-        if _exists(self.spark, self._version(batch_id)):
+        report = self._newest("report")
+        if report is not None and report["batch"] >= batch_id:
             return
-        delta = self.spark.read.parquet(delta_path)
-        prev = self.previous(batch_id)
-        rows = delta if prev is None else prev.unionByName(delta)
-        report = _summed(rows).where(F.col("lines") != 0)
-        report.write.mode("overwrite").parquet(self._version(batch_id))
+        known = self._newest("delta")
+        if known is not None and known["batch"] == batch_id:
+            rows = self.spark.read.parquet(known["folder"])
+        else:
+            rows = self._store("delta", batch_id, self._delta(batch))
+        self.store.upsert(batch)
+        if report is not None:
+            rows = rows.unionByName(self.spark.read.parquet(report["folder"]))
+        self._store("report", batch_id, _summed(rows).where(F.col("lines") != 0))
 
     def report(self) -> DataFrame:
-        """The newest report version as (store_id, create_month, lines, net_revenue)."""
-        versions = self.spark.read.parquet(f"{self.root}/report")
-        last = versions.agg(F.max("batch").alias("b")).first()["b"]
-        return versions.where(F.col("batch") == last).select(
+        """The newest report as (store_id, create_month, lines, net_revenue); empty before any batch."""
+        newest = self._newest("report")
+        rows = self.spark.read.parquet(newest["folder"]) if newest else _summed(self._contributions(self.store.empty))
+        return rows.select(
             "store_id", "create_month", F.col("lines").cast("bigint").alias("lines"),
             F.when(F.col("valued") > 0, F.col("revenue")).cast("double").alias("net_revenue"))
 

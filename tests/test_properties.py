@@ -80,7 +80,7 @@ def test_results_do_not_depend_on_partitioning(spark, feeds, models):
 @pytest.mark.parametrize("splits", [2, 5])
 def test_any_split_and_order_of_batches_gives_the_full_state(spark, feeds, models, scratch, splits):
     state, _ = models
-    store = incremental.OrderStateStore(spark, f"{scratch}/store", buckets=8)
+    store = incremental.OrderStateStore(spark, f"{scratch}/store")
     ev = feeds.order_events
     part = F.pmod(F.xxhash64("order_id", "event_seq", "ingest_ts", "op"), F.lit(splits))
     for i in reversed(range(splits)):
@@ -106,7 +106,7 @@ def test_as_of_mark_and_replay_history(spark, feeds, models, scratch):
 def test_stepwise_replay_of_a_few_loads_matches_as_of(spark, feeds, scratch):
     ev = feeds.order_events
     loads = [r[0] for r in ev.select("ingest_ts").distinct().orderBy("ingest_ts").limit(4).collect()]
-    store = incremental.OrderStateStore(spark, f"{scratch}/step", buckets=4)
+    store = incremental.OrderStateStore(spark, f"{scratch}/step")
     seen = []
 
     def check(load):
