@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.stored import stored
-from orderlake.llm.tokens import TokenIds
+from orderlake.llm.tokens import token_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Most slots in one row of the plan, and pieces that are ranked together.
@@ -62,7 +62,7 @@ def plan(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, in
 
 def _pieces(tokenizer: str, room: int, end: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, last = TokenIds(tokenizer), end.to_bytes(4, "little")
+        ids, last = token_ids(tokenizer), end.to_bytes(4, "little")
         for b in batches:
             rows: list[tuple] = []
             for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").cast(pa.binary()).to_pylist(), strict=True):

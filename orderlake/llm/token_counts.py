@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.tokens import TokenIds
+from orderlake.llm.tokens import token_ids
 from orderlake.sources.tables import Workspace
 
 CACHE = "digest binary, tokenizer string, n_tokens long"
@@ -33,7 +33,7 @@ def digest(text: Column, any_space: bool) -> Column:
 
 def _count(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TokenIds(path)
+        ids = token_ids(path)
         for b in batches:
             n = [len(ids(x or b"")) // 4 for x in b.column("text").cast(pa.binary()).to_pylist()]
             yield pa.record_batch([b.column("digest"), pa.array(n, pa.int64())], names=["digest", "n_tokens"])
@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     spark = docs.sparkSession
     with open(tokenizer, "rb") as f:
         version = hashlib.file_digest(f, "sha256").hexdigest()
-    keyed = docs.drop("n_tokens").withColumn("_digest", digest(F.col("text"), TokenIds(tokenizer).by_word))
+    keyed = docs.drop("n_tokens").withColumn("_digest", digest(F.col("text"), token_ids(tokenizer).by_word))
     known = _cached(spark, cache, version)
     missing = keyed.select(F.col("_digest").alias("digest"), "text").join(known, "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
     new = missing.mapInArrow(_count(tokenizer), "digest binary, n_tokens long")
