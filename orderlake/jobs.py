@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.relational import preview
-from orderlake.plans import audits, batch, incremental, layers
+from orderlake.plans import audits, batch, followup, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
 from orderlake.plans import refresh, reports
@@ -168,6 +168,21 @@ def changed_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def account_for_every_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    return followup.account_for_every_line(orders_plan.current_orders(feeds.order_events), feeds.order_items)
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds, orders, clean = _models(spark, source_dir)
+    return followup.monthly_revenue_restatements(feeds.order_events, orders, clean)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, orders, clean = _models(spark, source_dir)
+    return followup.customer_retention(orders, clean)
+
+
 def preview_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return preview(orders_plan.current_orders(Feeds(spark, source_dir).order_events), ["order_id"])
 

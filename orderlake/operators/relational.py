@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import cents, exact_sum
 
-# Dimensions up to this many rows are broadcast; larger ones take a shuffle join.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -48,20 +45,18 @@ def dedupe_keep_first(
     df: DataFrame,
     keys: Sequence[Column | str],
     id_col: str,
-    *,
-    key_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per business key: the row with the smallest ``id_col``.
 
     Keys may be expressions (cleaned values); NULL equals NULL, as in grouping. The
-    surviving row keeps every column exactly as delivered.
+    surviving row keeps every column as delivered. Key columns named as strings are the
+    grouping columns themselves, so Spark knows how the result is partitioned.
     """
-    key_cols = _cols(keys)
-    names = list(key_names) if key_names else [f"_k{i}" for i in range(len(key_cols))]
-    rest = [c for c in df.columns if c != id_col]
-    keyed = df.select(*[k.alias(n) for k, n in zip(key_cols, names)], F.struct(id_col, *rest).alias("_row"))
+    names = [k if isinstance(k, str) else f"_k{i}" for i, k in enumerate(keys)]
+    rest = [c for c in df.columns if c != id_col and c not in names]
+    keyed = df.select(*[k.alias(n) for k, n in zip(_cols(keys), names)], F.struct(id_col, *rest).alias("_row"))
     kept = keyed.groupBy(*names).agg(F.min("_row").alias("_row"))
-    return kept.select(*[F.col("_row")[c].alias(c) for c in df.columns])
+    return kept.select(*[F.col(c) if c in names else F.col("_row")[c].alias(c) for c in df.columns])
 
 
 def top_per_group(
@@ -110,19 +105,15 @@ def lookup_dimension(
     key: str,
     *,
     found_col: str | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left lookup of a dimension by exact key, every fact row kept once.
 
     ``found_col`` names a boolean that is true when the key matched. One small job
-    profiles the dimension: a repeated key fails the lookup, and the dimension is
-    broadcast only when its measured row count is within ``max_broadcast_rows``; a
-    larger one joins by a shuffle on the key, which adaptive execution may still turn
-    into a broadcast.
+    profiles the dimension: a repeated key fails the lookup. Spark broadcasts the
+    dimension if its size in bytes allows it.
     """
-    rows = require_unique_key(dim, key)
-    side = dim.withColumn("_found", F.lit(True)) if found_col else dim
-    joined = fact.join(F.broadcast(side) if rows <= max_broadcast_rows else side, key, "left")
+    require_unique_key(dim, key)
+    joined = fact.join(dim.withColumn("_found", F.lit(True)) if found_col else dim, key, "left")
     if found_col:
         joined = joined.withColumn(found_col, F.col("_found").isNotNull()).drop("_found")
     return joined

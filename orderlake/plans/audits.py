@@ -14,18 +14,12 @@ from orderlake.functions.money import is_plain_decimal, strip_symbol
 from orderlake.functions.text import normalize_label
 from orderlake.functions.time import epoch_micros_ntz, event_time_format, parse_event_time
 from orderlake.operators.cdc import event_states, latest_col, merge_states
-from orderlake.operators.relational import DEFAULT_MAX_BROADCAST_ROWS
 from orderlake.plans.items import with_clean_values
 from orderlake.plans.orders import EVENT_TIME_SQL, LATEST_EVENT_SQL, ORDER_LOG, resolve_orders
 
 EVENT_CONTENT = ["store_id", "customer_id", "event_ts", "op", "order_status"]
 
 
-def _small(df: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a side only when a bounded count proves it small."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 # Feeds ---------------------------------------------------------------------------------
 
 def status_spellings(events: DataFrame) -> DataFrame:
@@ -172,7 +166,7 @@ def repeated_order_product_pairs(items: DataFrame) -> DataFrame:
 
 def orphan_product_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose product is missing from the catalogue (before de-duplication)."""
-    known = _small(products.select("product_id").distinct())
+    known = products.select("product_id").distinct()
     return items.join(known, "product_id", "left_anti").select("order_item_id", "product_id").distinct()
 
 

@@ -34,8 +34,12 @@ def with_clean_values(items: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(items: DataFrame) -> DataFrame:
-    """Raw lines plus clean values, one per business key, the smallest id kept."""
-    return dedupe_keep_first(with_clean_values(items), BUSINESS_KEY, "order_item_id")
+    """Raw lines plus clean values, one per business key, the smallest id kept.
+
+    Lines are shuffled once, by order: duplicates share their order, and so do the joins
+    with orders that follow.
+    """
+    return dedupe_keep_first(with_clean_values(items).repartition("order_id"), BUSINESS_KEY, "order_item_id")
 
 
 def deduplicated_order_items(items: DataFrame) -> DataFrame:

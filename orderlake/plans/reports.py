@@ -127,7 +127,7 @@ def tenant_monthly_revenue(orders: DataFrame, clean: DataFrame, stores: DataFram
     per_store = sum_by(completed_lines(orders, clean), ["store_id", "create_month"], "net_revenue",
                        alias="_rev", count_alias="_lines")
     tenants = stores.select("store_id", "tenant_id")
-    joined = per_store.join(F.broadcast(tenants) if _is_small(tenants) else tenants, "store_id", "left")
+    joined = per_store.join(tenants, "store_id", "left")
     return joined.groupBy("tenant_id", "create_month").agg(
         F.count_distinct("store_id").alias("stores"),
         F.sum("_lines").alias("lines"),
@@ -135,10 +135,6 @@ def tenant_monthly_revenue(orders: DataFrame, clean: DataFrame, stores: DataFram
     )
 
 
-def _is_small(dim: DataFrame, limit: int = 2_000_000) -> bool:
-    return dim.limit(limit + 1).count() <= limit
-
-
 def order_totals(orders: DataFrame, clean: DataFrame) -> DataFrame:
     """Net revenue and line count of every current order with lines, any status or month."""
     per_order = sum_by(clean, ["order_id"], "net_revenue", count_alias="lines")

@@ -63,9 +63,10 @@ def materialize(
     """Store a DataFrame as Parquet and return the stored table.
 
     ``mode`` defaults to failing when the table exists. ``dynamic`` overwrites only
-    the partitions the DataFrame has rows for.
+    the partitions the DataFrame has rows for. Rows of a ``partition_by`` value are gathered
+    before the write, and split again where they are many, so files have a sensible size.
     """
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
