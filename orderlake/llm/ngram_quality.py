@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYMBOLS = "[#*$%&|<>]"
-#: Buckets of hashed words and pairs; the most trusted texts that are counted; the least mean log ratio.
-BUCKETS, TRUSTED, LEAST_RATIO = 1 << 14, 20_000, -0.5
+#: Buckets of hashed words and pairs; the least mean log ratio.
+BUCKETS, LEAST_RATIO = 1 << 14, -0.5
 #: Words of a window whose repeats count.
 WINDOW = 8
 
@@ -74,10 +74,10 @@ def duplicate_lines(text: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, its log probability in trusted texts less that in all texts.
 
-    trusted: doc_id of trusted texts; at most TRUSTED of them, chosen by a hash, are counted.
+    trusted: doc_id of trusted texts, all of which are counted.
     """
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("good", F.lit(1))
-    known = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")  # at most TRUSTED ids
+    ids = trusted.select("doc_id").distinct().withColumn("good", F.lit(1))
+    known = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     hashed = with_hashes(known.select("good", words(F.col("text")).alias("words")))
     seen = hashed.select("good", F.explode(F.concat("word_hashes", "pair_hashes")).alias("hash")).select("good", bucket(F.col("hash")).alias("bucket"))
     counts = seen.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()  # at most BUCKETS rows
