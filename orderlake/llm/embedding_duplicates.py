@@ -1,14 +1,13 @@
-"""Near-duplicate vectors by a pruned proximity graph.
+"""Near-duplicate vectors by searches that walk over overlapping cells.
 
 1. Vectors go to the nearest of a set of centres and to the next ones that are almost as near,
-   so neighbouring shards overlap.
-2. In each shard every vector gets a short list of neighbours by robust pruning: a near
-   vector is left out when one already chosen is much nearer to it, which keeps a few long
-   links along with the short ones. The graph is flat: it has no layers.
-3. Lists of a vector from its shards are united.
-4. Greedy searches run from each shard's medoid for every vector at once. When one arrives,
-   it expands over all neighbours within the wanted range, until no new ones are found.
-5. Pairs found are verified in double precision, so no link is below the threshold.
+   so neighbouring shards overlap. Large shards are cut in cells.
+2. Every vector is compared with all vectors of its own shards.
+3. It goes on in the cells of each vector found within the wanted range or a little below it,
+   and of the nearest one as long as that gets nearer, until no new cell is found. A vector
+   that was found by another searches that one's cell too, so links count at both ends.
+4. Cosines are in double precision, so no link is below the threshold. A vector counts in one
+   of its cells only, and cells return counts and spanning links, never all pairs of a group.
 
 ``audit`` compares the links of a share of vectors with those of a full search.
 
@@ -24,18 +23,20 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
 from orderlake.llm.stored import stored
 
-#: Vectors of a shard on average, most centres, neighbours in a list, candidates looked at for it, factor of pruning.
-SHARD, CENTRES, DEGREE, CANDIDATES, SLACK = 1500, 4096, 24, 64, 1.2
-#: Centres whose shards a vector joins, entries a search keeps, steps it may take, and vectors compared in one task.
-OVERLAP, BEAM, STEPS, MOST = 4, 12, 60, 4000
-#: A search also walks over vectors that are this much below the range, to reach what lies behind them.
+#: Vectors of a shard on average before they overlap, most centres, and centres whose shards a vector joins.
+SHARD, CENTRES, OVERLAP = 1500, 4096, 4
+#: Vectors of a cell, and searches in it, that one task compares; searches compared at once.
+MOST, BLOCK = 4000, 500
+#: A search also goes on from vectors that are this much below the range, to reach what lies behind them.
 MARGIN = 0.05
+#: What a row found in a cell tells of a node: links there, a cell to search next, or a node it is connected with.
+LINKS, NEXT, JOINED = range(3)
 
 
 def unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,82 +48,8 @@ def unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def pruned(v: np.ndarray) -> np.ndarray:
-    """The neighbours of each vector by robust pruning, -1 where a list is shorter than DEGREE."""
-    n = len(v)
-    few = min(CANDIDATES, n - 1)
-    lists = np.full((n, DEGREE), -1)
-    if few < 1:
-        return lists
-    for at in range(0, n, 500):
-        rows = np.arange(at, min(n, at + 500))
-        near = v[rows] @ v.T
-        near[np.arange(len(rows)), rows] = -2
-        some = np.argpartition(-near, few - 1, axis=1)[:, :few]
-        some = np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
-        far = 1 - np.take_along_axis(near, some, 1)
-        between = 1 - np.einsum("qad,qbd->qab", v[some], v[some])
-        open_ = np.ones(some.shape, bool)
-        line = np.arange(len(rows))
-        for k in range(DEGREE):
-            first = open_.argmax(axis=1)
-            has = open_[line, first]
-            if not has.any():
-                break
-            lists[rows[has], k] = some[line, first][has]
-            open_ &= SLACK * between[line, first] > far
-            open_[line, first] = False
-    return lists
-
-
-def search(v: np.ndarray, lists: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (a, b), a < b, with a cosine of ``least`` or more that searches over the graph reach."""
-    n = len(v)
-    rows = np.arange(n)[:, None]
-    medoid = int((v @ v.mean(axis=0)).argmax())
-    beam = np.full((n, BEAM), -1)
-    beam[:, 0] = medoid
-    near = np.full((n, BEAM), -3.0)
-    near[:, 0] = v @ v[medoid]
-    done = beam < 0
-    for _ in range(STEPS):
-        todo = np.flatnonzero(~done.all(axis=1))
-        if not len(todo):
-            break
-        pick = np.where(done[todo], -4, near[todo]).argmax(axis=1)
-        done[todo, pick] = True
-        new = lists[beam[todo, pick]]
-        new = np.where((new[:, :, None] == beam[todo][:, None, :]).any(axis=2), -1, new)
-        score = np.where(new >= 0, np.einsum("qd,qkd->qk", v[todo], v[new]), -3.0)
-        ids, scores = np.concatenate([beam[todo], new], 1), np.concatenate([near[todo], score], 1)
-        seen = np.concatenate([done[todo], new < 0], 1)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :BEAM]
-        beam[todo], near[todo], done[todo] = (np.take_along_axis(x, best, 1) for x in (ids, scores, seen))
-    reach = (near >= least - MARGIN) & (beam >= 0)
-    edge = np.unique((rows * n + beam)[reach])
-    seen, found = edge, [edge]
-    while len(edge):  # expand over everything in range
-        query, node = edge // n, edge % n
-        new = lists[node]
-        keys = np.unique((query[:, None] * n + new)[new >= 0])
-        keys = keys[~np.isin(keys, seen, assume_unique=True)]
-        score = np.concatenate([np.einsum("qd,qd->q", v[k // n], v[k % n]) for k in np.array_split(keys, 1 + len(keys) // 200_000)])
-        seen = np.union1d(seen, keys)
-        edge = keys[score >= least - MARGIN]
-        found.append(edge)
-    pairs = np.concatenate(found)
-    low, high = np.minimum(pairs // n, pairs % n), np.maximum(pairs // n, pairs % n)
-    pairs = np.unique((low * n + high)[low < high])
-    low, high = pairs // n, pairs % n
-    exact = np.concatenate([np.einsum("qd,qd->q", v[a], v[b]) for a, b in zip(np.array_split(low, 1 + len(low) // 200_000), np.array_split(high, 1 + len(low) // 200_000), strict=True)])
-    return low[exact >= least], high[exact >= least]
-
-
-CELL = ["shard", "low", "high"]
-
-
-def _shards(distinct: DataFrame) -> DataFrame:
-    """Each vector once for every shard that it joins, large shards as pairs of parts."""
+def _cells(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors of each cell, and each vector once with its home, the cell where it counts, and all cells of its shards."""
     n = distinct.count()
     k = min(CENTRES, max(1, ceil(n / SHARD)))
     chosen = distinct.orderBy(F.xxhash64("node"), "node").limit(k).select("vector").toArrow()  # at most CENTRES vectors
@@ -133,43 +60,99 @@ def _shards(distinct: DataFrame) -> DataFrame:
             if b.num_rows:
                 near = unit(b.column("vector")) @ centres.T
                 best = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
-                at = np.repeat(np.arange(b.num_rows), best.shape[1])
-                rows = b.take(pa.array(at))
-                yield pa.record_batch([rows.column("node"), rows.column("vector"), pa.array(best.ravel(), pa.int32())], names=["node", "vector", "shard"])
-
-    kind = distinct.schema["vector"].dataType.simpleString()
-    rows = stored(distinct.select("node", "vector").mapInArrow(assign, f"node long, vector {kind}, shard int"), "shards")
-    cuts = rows.groupBy("shard").agg(F.ceil(F.count("*") / MOST).cast("int").alias("cuts"))
-    rows = rows.join(cuts, "shard").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    return rows.select("shard", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "vector")
-
-
-def _build(shard: pa.Table) -> pa.Table:
-    node, lists = shard.column("node").to_numpy(), pruned(unit(shard.column("vector")))
-    return pa.table({"node": node, "near": pa.array([node[x[x >= 0]] for x in lists], pa.list_(pa.int64()))})
-
-
-def _search(least: float):
-    def run(shard: pa.Table) -> pa.Table:
-        node = shard.column("node").to_numpy()
-        order = np.argsort(node)
-        near = shard.column("near").combine_chunks()
-        size = near.value_lengths().to_numpy()
-        flat, owner = near.flatten().to_numpy(), np.repeat(np.arange(len(node)), size)
-        place = np.searchsorted(node[order], flat).clip(max=len(node) - 1)
-        here = node[order][place] == flat  # neighbours that other shards know and this one does not are left out
-        flat, owner = order[place[here]], owner[here]
-        starts = np.searchsorted(owner, np.arange(len(node)))
-        rank = np.arange(len(owner)) - starts[owner]
-        lists = np.full((len(node), int(rank.max(initial=0)) + 1), -1)
-        lists[owner, rank] = flat
-        a, b = search(unit(shard.column("vector")), lists, least)
-        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+                at, rank = (x.ravel() for x in np.indices(best.shape))
+                yield pa.record_batch([b.column("node").take(pa.array(at)), pa.array(best.ravel(), pa.int64()), pa.array(rank == 0)], names=["node", "shard", "first"])
+
+    rows = stored(distinct.select("node", "vector").mapInArrow(assign, "node long, shard long, first boolean"), "shards")
+    cuts = rows.groupBy("shard").agg(F.ceil(F.count("*") / MOST).alias("cuts"))
+    cell = lambda part: F.shiftleft("shard", 32) + part
+    rows = rows.join(cuts, "shard").withColumn("cell", cell(F.pmod(F.xxhash64("node"), "cuts")))
+    all_cells = F.flatten(F.collect_list(F.transform(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1), cell)))
+    places = rows.groupBy("node").agg(F.max(F.when(F.col("first"), F.col("cell"))).alias("home"), all_cells.alias("cells"))
+    nodes = stored(distinct.select("node", "vector", "copies").join(places, "node"), "nodes")
+    return stored(rows.select("node", "cell").join(nodes, "node"), "cells"), nodes
+
+
+def _incidence(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of all lists, and a matrix that has 1 where a row's list has the value."""
+    lists = lists.combine_chunks()
+    values, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    out = np.zeros((len(lists), len(values)), np.float32)
+    out[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), at] = 1
+    return values, out
+
+
+def joined(link: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) that connect the same nodes as a matrix of links between ``rows`` and ``columns``."""
+    some, others = link.any(axis=1), link.any(axis=0)
+    link, rows, columns = link[some][:, others], rows[some], columns[others]
+    most = np.iinfo(np.int64).max
+    a, b = rows, columns
+    while len(a):
+        new_a = np.minimum(a, np.where(link, b, most).min(axis=1))
+        new_b = np.minimum(b, np.where(link, new_a[:, None], most).min(axis=0))
+        if (new_a == a).all() and (new_b == b).all():
+            break
+        a, b = new_a, new_b
+    node, root = np.concatenate([rows, columns]), np.concatenate([a, b])
+    return node[node != root], root[node != root]
+
+
+def _compare(least: float):
+    """Searches in one cell: all its vectors against those that search it."""
+
+    def run(members: pa.Table, searches: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int8), *[np.zeros(0, np.int64)] * 2, np.zeros(0))]
+        add = lambda kind, node, other, value: found.append((np.full(len(node), kind, np.int8), node, other, value))
+        if members.num_rows and searches.num_rows:
+            node, v, cell = members.column("node").to_numpy(), unit(members.column("vector")), members.column("cell")[0].as_py()
+            copies = np.where(members.column("home").to_numpy() == cell, members.column("copies").to_numpy(), 0).astype(float)
+            cells, lies_in = _incidence(members.column("cells"))
+            for at in range(0, searches.num_rows, BLOCK):
+                some = searches.slice(at, BLOCK)
+                who, q, before = some.column("node").to_numpy(), unit(some.column("vector")), some.column("near").to_numpy()
+                near = q @ v.T
+                a, b = np.nonzero(np.abs(near - least) < 1e-9)
+                near[a, b] = np.einsum("qd,qd->q", q[a], v[b])  # the same from both ends
+                near[who[:, None] == node] = -2
+                link, best = near >= least, near.max(axis=1)
+                count = link @ copies
+                add(LINKS, who[count > 0], who[count > 0], count[count > 0])
+                add(JOINED, *(x := joined(link, who, node)), np.zeros(len(x[0])))
+                go = near >= least - MARGIN
+                nearer = np.flatnonzero((best > before) & (best > -2))
+                go[nearer, near[nearer].argmax(axis=1)] = True
+                a, b = np.nonzero(go.astype(np.float32) @ lies_in)
+                add(NEXT, who[a], cells[b], best[a])
+                homes, home = np.unique(some.column("home").to_numpy(), return_inverse=True)
+                a, b = np.nonzero(link.T.astype(np.float32) @ np.eye(len(homes), dtype=np.float32)[home])
+                add(NEXT, node[a], homes[b], near.max(axis=0)[a])
+        return pa.table(dict(zip(("kind", "node", "other", "value"), (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
 
     return run
 
 
+def _search(distinct: DataFrame, least: float) -> DataFrame:
+    """What all searches find: kind, node, other and value."""
+    members, nodes = _cells(distinct)
+    visits = stored(nodes.select("node", F.explode("cells").alias("cell"), F.lit(-2.0).alias("near")), "visits")
+    visited, found = visits.select("node", "cell"), None
+    while True:
+        parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / MOST).alias("parts"))
+        searches = visits.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("node", "cell"), "parts")).join(nodes.select("node", "vector", "home"), "node")
+        each = parts.select(F.col("cell").alias("cell"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+        there = members.join(each, "cell")
+        new = there.groupBy("cell", "part").cogroup(searches.groupBy("cell", "part")).applyInArrow(_compare(least), "kind byte, node long, other long, value double")
+        new = stored(new, "found")
+        found = new if found is None else found.union(new)
+        ahead = new.where(F.col("kind") == NEXT).groupBy("node", F.col("other").alias("cell")).agg(F.max("value").alias("near"))
+        ahead = ahead.withColumn("best", F.max("near").over(Window.partitionBy("node"))).where((F.col("near") >= least - MARGIN) | (F.col("near") == F.col("best")))
+        visits = stored(ahead.drop("best").join(visited, ["node", "cell"], "left_anti"), "visits")
+        if visits.isEmpty():
+            return found
+        visited = visited.union(visits.select("node", "cell"))
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of vec_id and embedding.
 
@@ -187,14 +170,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     rows = stored(rows.withColumns({"row": F.monotonically_increasing_id(), "key": F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector"), F.hash("vector")))}), "vectors")
     distinct = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("node"), F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     distinct = stored(distinct, "distinct")
-    cells = _shards(distinct)
-    lists = cells.groupBy(*CELL).applyInArrow(_build, "node long, near array<long>")
-    united = lists.groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"))
-    links = cells.join(united, "node").groupBy(*CELL).applyInArrow(_search(least), "a long, b long")
-    links = stored(links.distinct(), "links")
-    both = links.union(links.select("b", "a"))
-    copies = distinct.select(F.col("node").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    found = _search(distinct, least)
+    links = found.where(F.col("kind") == JOINED).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    others = found.where(F.col("kind") == LINKS).groupBy("node").agg(F.sum("value").cast("long").alias("others"))
     grouped = distinct.select("key", "node", "first", "copies").join(components(links), "node", "left").join(others, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     ids = grouped.groupBy("component").agg(F.min("first").alias("smallest"))

@@ -1,6 +1,7 @@
 """Links and components against a full comparison."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlake.llm.embedding_duplicates import audit, embedding_duplicates, near_duplicates
@@ -39,3 +40,30 @@ def test_made_up_vectors(spark):
 def test_recall_of_a_folder(spark, sf_mid):
     vectors = spark.read.parquet(f"{sf_mid}/embeddings.parquet")
     assert audit(vectors, embedding_duplicates(spark, sf_mid)) >= 0.97
+
+
+def test_links_outside_a_large_group(spark):
+    r = np.random.default_rng(6)
+    group = r.normal(size=(1, 16)) + r.normal(scale=0.1, size=(1000, 16))
+    base = r.normal(size=(1000, 16))
+    made_up = np.concatenate([group, base, base + r.normal(scale=0.1, size=base.shape)])
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(made_up)), "embedding": pa.array(list(made_up))}))
+    found = {x.vec_id: x.n_links for x in near_duplicates(vectors).collect()}
+    v = made_up / np.linalg.norm(made_up, axis=1, keepdims=True)
+    expected = (v @ v.T >= 0.9).sum(axis=1) - 1
+    print("links outside the group:", sum(found[i] for i in range(1000, 3000)), "of", expected[1000:].sum())
+    assert found == dict(enumerate(expected.tolist()))
+
+
+def test_recall_with_a_large_group_over_many_shards(spark):
+    r = np.random.default_rng(8)
+    noisy = lambda v, scale: v + r.normal(scale=scale, size=v.shape)
+    group = noisy(np.repeat(r.normal(size=(1, 16)), 3000, axis=0), 0.2)
+    base = r.normal(size=(6000, 16))
+    made_up = np.concatenate([group, base, noisy(base, 0.25), r.normal(size=(3000, 16))])
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(made_up)), "embedding": pa.array(list(made_up))}))
+    found = vectors.sparkSession.createDataFrame(near_duplicates(vectors).toArrow())
+    recall = audit(vectors, found), audit(vectors.where("vec_id >= 3000"), found.where("vec_id >= 3000"))
+    print("recall of all links and of those outside the large group:", recall)
+    assert min(recall) >= 0.99
+    assert max(recall) <= 1
