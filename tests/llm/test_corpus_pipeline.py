@@ -15,3 +15,10 @@ def test_stages(spark, sf_small):
     assert seen[0] > seen[1] > seen[2] >= seen[3]
     assert seen[1] > 0.7 * seen[0]
     assert {"sequence_id", "offset", "length"} <= set(docs.columns)
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    made_up = [(None, "a lone text without an id"), (None, "some other words stand here"), (4, "rivers run down to the sea"), (4, "bread is baked every morning"), (7, "one text twice"), (5, "one text twice"), (None, "one text twice")]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string")
+    kept = P.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*made_up[:4], made_up[5]], key=str)
