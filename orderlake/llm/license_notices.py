@@ -87,10 +87,10 @@ def scan(text: bytes | None, notices: Sequence[tuple[Notice, list, regex.Pattern
         for at in sorted({at - offset for offset, piece in pieces for at in _places(line, piece)}):
             if at <= done:
                 continue
-            begin = max(0, at - k - 1)
+            begin = max(0, at - 4 * k - 1)  # an edit is a character of up to 4 bytes
             while begin and line[begin] & 0xC0 == 0x80:  # not inside a character
                 begin -= 1
-            around = line[begin : at + size + k + 1].decode(errors="ignore")
+            around = line[begin : at + size + 4 * k + 1].decode(errors="ignore")
             if hit := pattern.search(around):
                 edits = sum(hit.fuzzy_counts)
                 first = word_at(begin + len(around[: hit.start()].encode()))

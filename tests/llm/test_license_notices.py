@@ -26,6 +26,8 @@ CASES = [
     ("under the ISC license, under the BSD license, CC BY ND, CC BY", "", 0.0),
     ("GNU General Public License, version 3; under\nthe mit\tlicense under the mit license", "gpl-3,mit", 1.0),
     ("commit license under the mitt license", "", 0.0),
+    ("under the MIT lic\u200bense", "mit", None),
+    ("und\U0001f600\U0001f600er the MIT license", "mit", None),
     ("", "", 0.0),
     (None, "", 0.0),
     ("x" * 100_000 + " cc by nc " + "y " * 50_000, "cc-by-nc", 1.0),
