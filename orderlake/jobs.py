@@ -8,15 +8,19 @@ under the session's shared checkpoint folder, and return the stored table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.relational import preview
-from orderlake.plans import audits, batch, followup, incremental, layers
+from orderlake.plans import audits, baskets, batch, followup, history, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
 from orderlake.plans import refresh, reports
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize
+from orderlake.sources.tables import Workspace, materialize, store_by_key
+
+log = logging.getLogger(__name__)
 
 
 def _models(spark: SparkSession, source_dir: str) -> tuple[Feeds, DataFrame, DataFrame]:
@@ -183,6 +187,12 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return followup.customer_retention(orders, clean)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = Feeds(spark, source_dir)
+    sold = baskets.baskets(orders_plan.current_orders(feeds.order_events), feeds.order_items)
+    return baskets.products_bought_together(materialize(sold, Workspace.fresh(spark, "baskets").path("baskets")))
+
+
 def preview_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return preview(orders_plan.current_orders(Feeds(spark, source_dir).order_events), ["order_id"])
 
@@ -388,7 +398,11 @@ def full_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental -------------------------------------------------------------------------
 
 def events_since(spark: SparkSession, source_dir: str) -> DataFrame:
-    return incremental.events_since(Feeds(spark, source_dir).order_events)
+    """Store the rows of one pull and log the mark that the next pull starts from."""
+    path = Workspace.fresh(spark, "pull").path("order_events")
+    rows, mark, pulled = incremental.pull_events(Feeds(spark, source_dir).order_events, path)
+    log.info("pulled %d change rows; next mark: %d microseconds since 1970", pulled, mark)
+    return rows
 
 
 def next_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,6 +413,12 @@ def current_orders_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.current_orders_as_of(Feeds(spark, source_dir).order_events)
 
 
+def current_orders_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the table of all states that orders have had."""
+    states = history.current_orders_history(Feeds(spark, source_dir).order_events)
+    return materialize(states, Workspace.fresh(spark, "history").path("current_orders_history"))
+
+
 def partition_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
     path = Workspace.fresh(spark, "event-log").path("order_events")
     return incremental.partition_event_log(Feeds(spark, source_dir).order_events, path)
@@ -424,7 +444,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds, ws = Feeds(spark, source_dir), Workspace.fresh(spark, "incremental")
     incremental.partition_event_log(feeds.order_events, ws.path("events"))
     lines = items_plan.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
-    lines = materialize(lines, ws.path("lines"))
+    lines = store_by_key(lines, "order_id", ws.path("lines"))
     tables = refresh.Refresh(spark, ws.path("events"), incremental.OrderStateStore(spark, ws.path("state")), ws.path("fact"))
     ends = ["2024-09-01", "2024-10-01", "2024-11-01", None]
     return refresh.run_report(spark, [tables.run(lines, feeds.products, feeds.stores, end) for end in ends])

@@ -7,31 +7,28 @@ never dropped. Because order states merge with max/min (see
 same answer as recomputing from the whole log, in any batch split or order, and a
 batch applied twice changes nothing.
 
-Stored state layout: each batch adds one folder with the states of the orders it touches,
-and readers merge the folders. A folder counts once the commit log names it, in the same
-record as the new mark. A run that breaks off therefore changes nothing, and is run again
-from the old mark. When the added folders hold as many states as the base, or there are
-many of them, a new base is written. Older folders stay until their owner removes them.
+The stored state is a plain Parquet table with one partition for each batch, holding the
+states of the orders that the batch touched. Readers merge the partitions of an order with a
+group-by. A batch is one dynamic partition overwrite, so a run that breaks off leaves nothing,
+and a repeated one replaces what it wrote. The mark is the latest ingestion time in the table
+itself and moves with the states.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import CommitLog, materialize
+from orderlake.sources.tables import materialize, read_or_empty, replace_partitions
 
 DEFAULT_MARK = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-#: Added state folders after which a new base is written.
-MOST_PARTS = 32
 
 
 def mark_micros(mark: dt.datetime | str | int) -> int:
@@ -91,85 +88,81 @@ def read_events_since(spark: SparkSession, path: str, mark: dt.datetime | str |
     return log.where((F.col("ingest_date") >= utc_date(m)) & (F.col("ingest_ts") > m)).drop("ingest_date")
 
 
-class OrderStateStore:
-    """Persistent current-order state: a base, the batches merged since, and the mark."""
+def pull_events(log: DataFrame, path: str, mark: dt.datetime | str | int = DEFAULT_MARK) -> tuple[DataFrame, int, int]:
+    """Store the rows ingested after the mark; return them, the next mark in microseconds and their number.
+
+    Mark and number are observed while the rows are written, so the log is read once.
+    """
+    pull = Observation("pull")
+    rows = events_since(log, mark).observe(
+        pull, F.max(F.unix_micros("ingest_ts")).alias("mark"), F.count(F.lit(1)).alias("rows"))
+    stored = materialize(rows, path)
+    seen = pull.get
+    return stored, mark_micros(mark) if seen["mark"] is None else seen["mark"], seen["rows"]
+
+
+def batch_states(events: DataFrame) -> DataFrame:
+    """:func:`order_states` with ``seen``, the latest ingestion time of the order's rows. Also for streams."""
+    return merge_states(event_states(events, ORDER_LOG, parse_event_time, {"seen": F.col("ingest_ts")}), ORDER_LOG, extra_max=["seen"])
 
-    COMMITS = "version long, base long, folder string, states long, mark_micros long, rows long"
 
-    def __init__(self, spark: SparkSession, root: str):
+class OrderStateStore:
+    """The stored state of every order: a Parquet table partitioned by ``batch``."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/commits", self.COMMITS)
-        self.empty = order_states(spark.createDataFrame([], schemas.ORDER_EVENTS))
-
-    def commits(self) -> list:
-        """Records of the newest base and the batches after it, oldest first."""
-        last = self.log.read().orderBy(F.desc("version")).first()
-        return self.log.read().where(F.col("version") >= last["base"]).orderBy("version").collect() if last else []
-
-    def _parts(self) -> DataFrame:
-        folders = [c["folder"] for c in self.commits()]
-        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
-
-    def _commit(self, states: DataFrame, mark: int | None, rows: int, *, base: bool) -> None:
-        commits = self.commits()
-        version = commits[-1]["version"] + 1 if commits else 0
-        first = version if base or not commits else commits[0]["version"]
-        folder = f"{self.root}/states/{version:08d}-{uuid.uuid4().hex[:12]}"
-        self.log.append(version, first, folder, materialize(states, folder).count(), mark, rows)
-
-    def initialize(self, events: DataFrame, mark: dt.datetime | str | int | None = None) -> None:
-        """Replace the state by the compaction of ``events``; the mark is theirs unless given."""
-        high = events.agg(F.max(F.unix_micros("ingest_ts")).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        self._commit(order_states(events), high["m"] if mark is None else mark_micros(mark), high["n"], base=True)
+        self.path = path.rstrip("/")
+        self.schema = batch_states(spark.createDataFrame([], schemas.ORDER_EVENTS)).withColumn("batch", F.lit(0).cast("long")).schema
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """States as the batches wrote them, of all batches or of those with a smaller number."""
+        rows = read_or_empty(self.spark, self.path, self.schema)
+        return rows if before is None else rows.where(F.col("batch") < before)
 
     def states(self) -> DataFrame:
-        """The stored mergeable state of every order; empty before the first write."""
-        return merge_states(self._parts(), ORDER_LOG)
+        """The mergeable state of every order; empty before the first write."""
+        return merge_states(self.rows(), ORDER_LOG)
 
-    def states_of(self, keys: DataFrame) -> DataFrame:
+    def states_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Stored states of the given orders; others are left out before the merge."""
         wanted = keys.select(F.col("order_id").alias("_wanted"))
-        parts = self._parts().join(wanted, F.col("order_id").eqNullSafe(F.col("_wanted")), "left_semi")
-        return merge_states(parts, ORDER_LOG)
+        rows = self.rows(before)
+        return merge_states(rows.join(wanted, rows["order_id"].eqNullSafe(F.col("_wanted")), "left_semi"), ORDER_LOG)
 
     def current(self) -> DataFrame:
         """The stored state as current-orders rows."""
         return resolve_orders(self.states())
 
     def mark_micros(self) -> int | None:
-        """The mark of the newest run in microseconds (None before any run); a rebuild may set it back."""
-        commits = self.commits()
-        return commits[-1]["mark_micros"] if commits else None
+        """The latest ingestion time merged so far, in microseconds (None before any run)."""
+        return self.rows().agg(F.max(F.unix_micros("seen"))).first()[0]
 
     def mark(self) -> dt.datetime | None:
-        """The mark of the newest run as a naive UTC datetime."""
+        """The mark as a naive UTC datetime."""
         mark = self.mark_micros()
         return None if mark is None else (EPOCH + dt.timedelta(microseconds=mark)).replace(tzinfo=None)
 
-    def merge(self, states: DataFrame, mark: int | None, rows: int) -> None:
-        """Add the states of a batch of ``rows`` change rows; the mark never moves back."""
-        marks = [m for m in (mark, self.mark_micros()) if m is not None]
-        self._commit(states, max(marks, default=None), rows, base=False)
-        base, *added = self.commits()
-        if len(added) > MOST_PARTS or sum(c["states"] for c in added) > base["states"]:
-            self.compact()
+    def next_batch(self) -> int:
+        return self.rows().agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+
+    def write(self, states: DataFrame, batch: int) -> None:
+        """Store the states of one batch, in place of any it stored before."""
+        replace_partitions(states.withColumn("batch", F.lit(batch).cast("long")), self.path, ["batch"])
 
-    def upsert(self, batch_events: DataFrame) -> None:
+    def upsert(self, events: DataFrame) -> None:
         """Merge a batch of change rows; only the orders it touches are written."""
-        high = batch_events.agg(F.max(F.unix_micros("ingest_ts")).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        if high["n"]:
-            self.merge(order_states(batch_events), high["m"], high["n"])
+        self.write(batch_states(events), self.next_batch())
 
-    def compact(self) -> None:
-        """Write the merged state as a new base."""
-        self._commit(self.states(), self.mark_micros(), 0, base=True)
+    def initialize(self, events: DataFrame) -> None:
+        """Replace the whole table by the states of ``events``, as one batch."""
+        states = batch_states(events).withColumn("batch", F.lit(0).cast("long"))
+        states.write.mode("overwrite").partitionBy("batch").parquet(self.path)
 
 
 def upsert_current_orders(store: OrderStateStore, log: DataFrame,
                           mark: dt.datetime | str | int = DEFAULT_MARK) -> DataFrame:
     """Build the stored state up to the mark, merge everything after it, return the state."""
-    store.initialize(events_until(log, mark), mark)
+    store.initialize(events_until(log, mark))
     store.upsert(events_since(log, mark))
     return store.current()
 
@@ -182,7 +175,7 @@ def apply_late_events(store: OrderStateStore, log: DataFrame, mark: dt.datetime
     applied last first, so creates often arrive after their updates and old orders
     change after new ones. No row is dropped for being late.
     """
-    store.initialize(events_until(log, mark), mark)
+    store.initialize(events_until(log, mark))
     later = events_since(log, mark)
     part = F.pmod(F.xxhash64(*[F.col(c) for c in later.columns]), F.lit(batches))
     for i in reversed(range(batches)):

@@ -10,6 +10,8 @@ order's month is that of its earliest readable create.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,8 @@ def resolved_status(*, trust_delete_status: bool = False) -> Column:
     return F.when(latest_col("op") == "d", F.lit("deleted")).otherwise(folded)
 
 
-def resolve_orders(states: DataFrame, *, trust_delete_status: bool = False) -> DataFrame:
-    """Project merged states to the current-orders columns."""
+def resolve_orders(states: DataFrame, *, trust_delete_status: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Project merged states to the current-orders columns, and those to ``keep``."""
     return states.select(
         "order_id",
         latest_col("store_id").alias("store_id"),
@@ -82,6 +84,7 @@ def resolve_orders(states: DataFrame, *, trust_delete_status: bool = False) -> D
         parse_event_time(latest_col("event_ts")).alias("latest_event_ts"),
         F.col("first_create").alias("create_ts"),
         month_of("first_create").alias("create_month"),
+        *keep,
     )
 
 

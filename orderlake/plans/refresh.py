@@ -1,7 +1,9 @@
-"""One incremental run: pull new change rows, rebuild the gold months they change, move the mark.
+"""One incremental run: pull new change rows, correct the gold months they change, move the mark.
 
-The mark moves last, in the record that commits the new order states. A run that breaks off
-before that is repeated from the old mark and rebuilds the same months again.
+Only the orders that the new rows touch are looked up, merged and joined with their lines. Fact
+rows of other orders in the same months are taken over as they are. The states, and with them
+the mark, are written last: a run that breaks off before that is repeated from the old mark and
+writes the same months again.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.functions.money import exact_sum
 from orderlake.operators.cdc import merge_states
 from orderlake.plans import layers
-from orderlake.plans.incremental import OrderStateStore, events_until, read_events_since
-from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import Workspace, materialize
+from orderlake.plans.incremental import OrderStateStore, batch_states, events_until, read_events_since
+from orderlake.plans.orders import ORDER_LOG, resolve_orders
+from orderlake.sources.tables import Workspace, materialize, read_or_empty
 
 RUNS = "run long, mark_micros long, rows_pulled long, orders_touched long, months_rebuilt long, net_revenue double"
 
@@ -30,36 +33,48 @@ class Refresh:
     store: OrderStateStore
     fact_path: str
 
+    def new_events(self, until=None) -> DataFrame:
+        """Rows after the stored mark (and up to ``until``)."""
+        mark = self.store.mark_micros()
+        if mark is None:
+            events = self.spark.read.parquet(self.log_path).drop("ingest_date")
+        else:
+            events = read_events_since(self.spark, self.log_path, mark)
+        return events if until is None else events_until(events, until)
+
+    def changed_fact(self, touched: DataFrame, after: DataFrame, months: list, lines: DataFrame, products: DataFrame,
+                     stores: DataFrame) -> DataFrame:
+        """What the given create months of the fact now hold."""
+        rows = layers.fct_order_revenue(resolve_orders(after), lines, products, stores)
+        month = F.col("create_month")
+        listed = month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False))
+        old = read_or_empty(self.spark, self.fact_path, schemas.FACT_ORDER_REVENUE).where(listed)
+        return old.select(*layers.FACT_COLUMNS).join(touched.select("order_id"), "order_id", "left_anti").select(*layers.FACT_COLUMNS).unionByName(rows)
+
     def run(self, lines: DataFrame, products: DataFrame, stores: DataFrame, until=None) -> tuple:
-        """Apply the rows after the stored mark (and up to ``until``).
+        """Apply the new rows.
 
-        ``lines`` are clean order lines with ``discount_was_null``. Returns the new mark in
-        microseconds, rows pulled, orders touched, create months rebuilt and the net revenue
-        of completed orders.
+        ``lines`` are clean order lines with ``discount_was_null`` and ``product_name``, best
+        stored by order. Returns the new mark in microseconds, rows pulled, orders touched,
+        create months rebuilt and the net revenue of completed orders.
         """
-        mark = self.store.mark_micros()
-        events = self.spark.read.parquet(self.log_path).drop("ingest_date") if mark is None else read_events_since(self.spark, self.log_path, mark)
-        if until is not None:
-            events = events_until(events, until)
-        high = events.agg(F.max(F.unix_micros("ingest_ts")).alias("mark"), F.count(F.lit(1)).alias("rows")).first()
-
         ws = Workspace.fresh(self.spark, "refresh")
-        incoming = materialize(order_states(events), ws.path("incoming"))
-        before = self.store.states_of(incoming)
-        after = merge_states(before.unionByName(incoming), ORDER_LOG)
+        events = self.new_events(until)
+        pulled = events.count()
+        incoming = materialize(batch_states(events), ws.path("incoming"))
+        before = materialize(self.store.states_of(incoming), ws.path("before"))
+        after = merge_states(before.unionByName(incoming.drop("seen")), ORDER_LOG)
         months = resolve_orders(before).select("create_month").unionByName(resolve_orders(after).select("create_month"))
         months = materialize(months.distinct(), ws.path("months"))
-
-        orders = resolve_orders(merge_states(self.store.states().unionByName(incoming), ORDER_LOG))
-        changed = months.select(F.col("create_month").alias("_month"))  # one row per month
-        orders = orders.join(F.broadcast(changed), F.col("create_month").eqNullSafe(F.col("_month")), "left_semi")
-        fact = layers.refresh_gold_months(self.spark, self.fact_path, layers.fct_order_revenue(orders, lines, products, stores), months)
-        if high["rows"]:
-            self.store.merge(incoming, high["mark"], high["rows"])
+        listed = [r["create_month"] for r in months.collect()]  # one row per month
+        changed = self.changed_fact(incoming, after, listed, lines, products, stores)
+        fact = layers.refresh_gold_months(self.spark, self.fact_path, changed, months)
+        if pulled:
+            self.store.write(incoming, self.store.next_batch())
 
         counted = fact.where("current_status = 'completed' AND create_month IS NOT NULL")
         revenue = counted.agg(exact_sum("net_revenue").cast("double").alias("r")).first()["r"]
-        return self.store.mark_micros(), high["rows"], incoming.count(), months.count(), revenue
+        return self.store.mark_micros(), pulled, incoming.count(), len(listed), revenue
 
 
 def run_report(spark: SparkSession, runs: list[tuple]) -> DataFrame:

@@ -83,24 +83,23 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-class CommitLog:
-    """Short records, each appended as one small file.
-
-    A table folder counts only once a record names it, so what a broken write left behind is
-    never read. One writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def append(self, *values) -> None:
-        self.spark.createDataFrame([values], self.schema).coalesce(1).write.mode("append").parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """All records; none before the first append. Any other trouble with the log is raised."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.schema)
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored table, or no rows where nothing is stored yet. Any other trouble is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write the partitions that the DataFrame has rows for, in place of what they held."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def store_by_key(df: DataFrame, key: str, path: str, buckets: int = 64) -> DataFrame:
+    """Store a table in buckets of a key, so that joins on the key need not shuffle it again."""
+    name = f"orderlake_{uuid.uuid4().hex[:12]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a change log that never ends."""
 
 from orderlake.streaming.jobs import (
-    MonthlyRevenueSink,
+    MonthlyRevenue,
     events_stream,
     order_line_totals,
     stream_bronze_events,
@@ -10,7 +10,7 @@ from orderlake.streaming.jobs import (
 )
 
 __all__ = [
-    "MonthlyRevenueSink",
+    "MonthlyRevenue",
     "events_stream",
     "order_line_totals",
     "stream_bronze_events",

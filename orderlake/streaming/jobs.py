@@ -5,24 +5,21 @@ source, whose checkpoint records which files were processed: a stopped query res
 where it left off, without loss or duplicates.
 
 No event-time watermark is used anywhere. A watermark would let Spark discard rows
-whose event time is too old, but a late refund for an order of any age must still
-land. State lives in stored tables instead of streaming state stores:
-
-* the bronze log is a file sink (exactly-once through its commit log);
-* the current-order state is the :class:`OrderStateStore`, merged from each
-  micro-batch in ``foreachBatch``; the merge is idempotent, so a re-executed batch
-  changes nothing;
-* monthly revenue is maintained by deltas. For each micro-batch the change of the
-  touched orders' contributions (old contribution out, new one in) is stored under
-  the batch id before the state moves, then added to the previous report version to
-  form the next one. A retried batch finds its delta and its report version already
-  stored and reuses them, so nothing is counted twice or lost.
+whose event time is too old, but a late refund for an order of any age must still land.
+
+* The bronze log is a file sink (exactly-once through its commit log).
+* The current-order state is a streaming aggregation. Spark keeps it in its state store and
+  hands on the orders that a micro-batch changed, which become a partition of the stored
+  table. The state store holds every order, so large logs want Spark's RocksDB provider
+  (``spark.sql.streaming.stateStore.providerClass``).
+* Monthly revenue is kept as changes: each micro-batch adds a partition with what its orders
+  now give to each store and month, less what they gave before. The report adds them up.
+
+A repeated micro-batch replaces its own partitions by the same rows, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas
 from orderlake.functions.money import SUM_TYPE
 from orderlake.operators.cdc import merge_states
-from orderlake.plans.incremental import OrderStateStore
-from orderlake.plans.orders import EVENT_COLUMNS, ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import CommitLog, materialize
+from orderlake.plans.incremental import OrderStateStore, batch_states
+from orderlake.plans.orders import EVENT_COLUMNS, ORDER_LOG, resolve_orders
+from orderlake.sources.tables import Workspace, materialize, read_or_empty, replace_partitions
 
-REPORT_COLUMNS = ["store_id", "create_month", "lines", "net_revenue"]
+REVENUE_CHANGES = f"store_id string, create_month date, lines long, valued long, revenue {SUM_TYPE}, batch long"
 
 
 def events_stream(spark: SparkSession, landing_dir: str, *, files_per_trigger: int = 1000) -> DataFrame:
@@ -56,75 +53,44 @@ def stream_bronze_events(events: DataFrame, bronze_path: str, checkpoint: str) -
 
 
 def stream_current_orders(events: DataFrame, store: OrderStateStore, checkpoint: str) -> StreamingQuery:
-    """Merge each micro-batch into the stored current-order state; runs until caught up."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch)
-
-    return (events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    """Keep the stored state of every order current; runs until caught up."""
+    return (batch_states(events).writeStream.outputMode("update").foreachBatch(store.write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-class MonthlyRevenueSink:
+class MonthlyRevenue:
     """Monthly revenue per store, kept current from order-state changes.
 
-    ``order_lines`` holds per-order line counts and exact revenue (``lines``,
-    ``revenue``), built once from the clean lines. Every batch writes its delta and a new
-    version of the report, each in a folder that counts once the commit log names it; the
-    report of the newest batch is the report, also when it has no rows.
+    ``order_lines`` holds per-order line counts and exact revenue, from
+    :func:`order_line_totals`. States and revenue changes are stored below ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, store: OrderStateStore, order_lines: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, order_lines: DataFrame):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = store
+        self.path = f"{root.rstrip('/')}/revenue_changes"
+        self.store = OrderStateStore(spark, f"{root.rstrip('/')}/order_states")
         self.order_lines = order_lines
-        self.log = CommitLog(spark, f"{self.root}/commits", "kind string, batch long, folder string")
-
-    def _contributions(self, states: DataFrame) -> DataFrame:
-        orders = resolve_orders(states).where(
-            (F.col("current_status") == "completed") & F.col("create_month").isNotNull())
-        return orders.select("order_id", "store_id", "create_month").join(self.order_lines, "order_id")
-
-    def _delta(self, batch: DataFrame) -> DataFrame:
-        incoming = order_states(batch)
-        touched = incoming.select("order_id")
-        before = self.store.states_of(touched)
-        after = merge_states(before.unionByName(incoming), ORDER_LOG)
-        old = self._contributions(before).select(
-            "store_id", "create_month", (-F.col("lines")).alias("lines"), (-F.col("valued")).alias("valued"),
-            (-F.col("revenue")).alias("revenue"))
-        new = self._contributions(after).select("store_id", "create_month", "lines", "valued", "revenue")
-        return _summed(old.unionByName(new))
-
-    def _newest(self, kind: str):
-        return self.log.read().where(F.col("kind") == kind).orderBy(F.desc("batch")).first()
-
-    def _store(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        folder = f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        stored = materialize(rows, folder)
-        self.log.append(kind, batch_id, folder)
-        return stored
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        report = self._newest("report")
-        if report is not None and report["batch"] >= batch_id:
-            return
-        known = self._newest("delta")
-        if known is not None and known["batch"] == batch_id:
-            rows = self.spark.read.parquet(known["folder"])
-        else:
-            rows = self._store("delta", batch_id, self._delta(batch))
-        self.store.upsert(batch)
-        if report is not None:
-            rows = rows.unionByName(self.spark.read.parquet(report["folder"]))
-        self._store("report", batch_id, _summed(rows).where(F.col("lines") != 0))
+
+    def _given(self, states: DataFrame, sign: int) -> DataFrame:
+        """What completed orders give to the report, or with sign -1 take back."""
+        orders = resolve_orders(states).where("current_status = 'completed' AND create_month IS NOT NULL")
+        rows = orders.select("order_id", "store_id", "create_month").join(self.order_lines, "order_id")
+        return rows.select("store_id", "create_month", *((F.col(c) * sign).alias(c) for c in ("lines", "valued", "revenue")))
+
+    def apply(self, events: DataFrame, batch: int) -> None:
+        """Merge one micro-batch of change rows."""
+        incoming = materialize(batch_states(events), Workspace.fresh(self.spark, "revenue").path("incoming"))
+        before = self.store.states_of(incoming, before=batch)
+        after = merge_states(before.unionByName(incoming.drop("seen")), ORDER_LOG)
+        changes = _summed(self._given(before, -1).unionByName(self._given(after, 1)))
+        replace_partitions(changes.withColumn("batch", F.lit(batch).cast("long")), self.path, ["batch"])
+        self.store.write(incoming, batch)
 
     def report(self) -> DataFrame:
-        """The newest report as (store_id, create_month, lines, net_revenue); empty before any batch."""
-        newest = self._newest("report")
-        rows = self.spark.read.parquet(newest["folder"]) if newest else _summed(self._contributions(self.store.empty))
+        """(store_id, create_month, lines, net_revenue) after all batches so far."""
+        rows = _summed(read_or_empty(self.spark, self.path, REVENUE_CHANGES)).where("lines != 0")
         return rows.select(
-            "store_id", "create_month", F.col("lines").cast("bigint").alias("lines"),
+            "store_id", "create_month", "lines",
             F.when(F.col("valued") > 0, F.col("revenue")).cast("double").alias("net_revenue"))
 
 
@@ -141,7 +107,7 @@ def order_line_totals(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("net_revenue").cast(SUM_TYPE)), F.lit(0)).cast(SUM_TYPE).alias("revenue"))
 
 
-def stream_monthly_revenue(events: DataFrame, sink: MonthlyRevenueSink, checkpoint: str) -> StreamingQuery:
+def stream_monthly_revenue(events: DataFrame, revenue: MonthlyRevenue, checkpoint: str) -> StreamingQuery:
     """Keep monthly revenue per store current as the log streams in; runs until caught up."""
-    return (events.writeStream.foreachBatch(sink.apply).option("checkpointLocation", checkpoint)
+    return (events.writeStream.foreachBatch(revenue.apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

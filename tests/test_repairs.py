@@ -45,8 +45,9 @@ def test_silver_after_two_loads_uses_the_newest_catalogue(spark, sf_small, scrat
 
 def test_a_rebuild_sets_the_mark_back(spark, sf_small, scratch):
     store = incremental.OrderStateStore(spark, f"{scratch}/state")
-    events = Feeds(spark, sf_small).order_events.limit(50)
-    store.initialize(events, "2030-01-01 00:00:00")
+    log = Feeds(spark, sf_small).order_events
+    events = incremental.events_until(log, "2024-03-01")
+    store.initialize(log)
     store.initialize(events)
     assert store.mark() == events.agg(F.max("ingest_ts")).first()[0]
 
