@@ -2,7 +2,8 @@
 
 * Bronze: an honest, append-only copy of each feed; every value kept as text and
   every row stamped with its load. Loads are partitions, so a later load adds a folder
-  and never rewrites an earlier one.
+  and never rewrites an earlier one. A load counts once it is recorded in the ``loads``
+  table, which happens after its last row; what a broken load left behind is never read.
 * Silver: ``stg_current_orders`` and ``stg_order_items``, rebuilt from bronze with
   overwrite, so each fix lives in one place and a re-run changes nothing.
 * Gold: ``fct_order_revenue``, one row per clean line with its order, product and
@@ -26,7 +27,7 @@ from orderlake.plans.items import CLEAN_COLUMNS, clean_order_items
 from orderlake.plans.orders import current_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize, read_table
+from orderlake.sources.tables import Workspace, materialize, read_or_empty, read_table
 
 FEED_NAMES = ("order_events", "order_items", "products", "stores")
 LOAD_ID, LOADED_AT = "_load_id", "_loaded_at"
@@ -58,45 +59,55 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def store_feed(df: DataFrame, bronze_root: str, name: str, load_id: str) -> None:
+    """Append one feed's rows to its bronze copy as text. They count once the load is finished."""
+    stamped = _as_text(df).withColumns({LOADED_AT: F.current_timestamp(), LOAD_ID: F.lit(load_id)})
+    stamped.write.mode("append").partitionBy(LOAD_ID).parquet(f"{bronze_root}/{name}")
+
+
+def finish_load(spark: SparkSession, bronze_root: str, load_id: str) -> None:
+    """Record that all feeds of a load are stored."""
+    done = spark.range(1).select(F.lit(load_id).alias(LOAD_ID), F.current_timestamp().alias("finished_at"))
+    done.write.mode("append").parquet(f"{bronze_root}/loads")
+
+
+def finished_loads(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Loads that are complete: ``_load_id`` and ``finished_at``."""
+    return read_or_empty(spark, f"{bronze_root}/loads", f"{LOAD_ID} string, finished_at timestamp")
+
+
 def load_bronze(feeds: Feeds, bronze_root: str, load_id: str | None = None) -> DataFrame:
-    """Append every feed to its bronze copy as text, stamped with this load.
+    """Append every feed to its bronze copy as text, stamped with this load, and record the load.
 
     Returns one row per feed with the rows its copy gained in this load.
     """
     load_id = load_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    spark = feeds.spark
+    for name in FEED_NAMES:
+        store_feed(feeds.read(name), bronze_root, name, load_id)
+    finish_load(feeds.spark, bronze_root, load_id)
     counts = None
     for name in FEED_NAMES:
-        stamped = _as_text(feeds.read(name)).withColumns({
-            LOADED_AT: F.current_timestamp(), LOAD_ID: F.lit(load_id),
-        })
-        path = f"{bronze_root}/{name}"
-        stamped.write.mode("append").partitionBy(LOAD_ID).parquet(path)
-        stored = spark.read.parquet(path).where(F.col(LOAD_ID) == load_id)
-        one = stored.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"),
-                                                                          "rows_stored")
+        rows = read_bronze(feeds.spark, bronze_root, name, load_id)
+        one = rows.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
         counts = one if counts is None else counts.unionByName(one)
     return counts
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, name: str, load_id: str | None = None) -> DataFrame:
-    """A bronze copy, all loads or one of them, typed back to the feed's declared schema."""
-    raw = spark.read.parquet(f"{bronze_root}/{name}")
+    """A bronze copy, of all complete loads or one of them, typed back to the feed's declared schema."""
+    schema = schemas.as_text(schemas.FEEDS[name]).add(LOADED_AT, "timestamp").add(LOAD_ID, "string")
+    raw = spark.read.schema(schema).parquet(f"{bronze_root}/{name}")
     if load_id is not None:
         raw = raw.where(F.col(LOAD_ID) == load_id)
+    raw = raw.join(finished_loads(spark, bronze_root), LOAD_ID, "left_semi")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEEDS[name].fields]
     return raw.select(*cols)
 
 
-def newest_load(spark: SparkSession, bronze_root: str) -> str | None:
-    """The latest load that is complete: feeds are copied in order, so it has reached the last one."""
-    last = spark.read.parquet(f"{bronze_root}/{FEED_NAMES[-1]}")
-    return last.agg(F.max_by(F.col(LOAD_ID).cast("string"), LOADED_AT)).first()[0]
-
-
 def read_newest(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
     """A reference table as the newest complete load delivered it."""
-    return read_bronze(spark, bronze_root, name, newest_load(spark, bronze_root))
+    newest = finished_loads(spark, bronze_root).agg(F.max_by(LOAD_ID, "finished_at")).first()[0]
+    return read_bronze(spark, bronze_root, name, newest)
 
 
 # Silver --------------------------------------------------------------------------------
@@ -222,13 +233,11 @@ def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame
     return read_fact(spark, fact_path)
 
 
-def rebuild_from_bronze(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str,
-                        store: incremental.OrderStateStore) -> DataFrame:
-    """Recover from a failed or partial incremental commit using bronze alone.
+def rebuild_tables(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str) -> DataFrame:
+    """Rewrite silver and the gold fact from the complete loads in bronze; returns the fact.
 
-    Silver and the gold fact are rewritten whole, the incremental state is rebuilt from
-    the whole bronze log, and its mark is set to the largest ingested time. Running it
-    twice leaves the same tables.
+    Events and lines come from all loads, as deliveries add up; products and stores only from
+    the newest, so what it no longer lists is unknown. Running it twice leaves the same tables.
     """
     build_silver(spark, bronze_root, silver_root).collect()
     orders = read_table(spark, f"{silver_root}/stg_current_orders")
@@ -236,5 +245,16 @@ def rebuild_from_bronze(spark: SparkSession, bronze_root: str, silver_root: str,
     products = read_newest(spark, bronze_root, "products")
     stores = read_newest(spark, bronze_root, "stores")
     write_fact(fct_order_revenue(orders, lines, products, stores), fact_path, mode="overwrite")
-    store.initialize(read_bronze(spark, bronze_root, "order_events"))
     return read_fact(spark, fact_path)
+
+
+def rebuild_from_bronze(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str,
+                        store: incremental.OrderStateStore) -> DataFrame:
+    """Recover from a failed or partial incremental commit using bronze alone.
+
+    Besides :func:`rebuild_tables`, the incremental state is rebuilt from the whole bronze log,
+    which sets its mark to the largest ingested time.
+    """
+    fact = rebuild_tables(spark, bronze_root, silver_root, fact_path)
+    store.initialize(read_bronze(spark, bronze_root, "order_events"))
+    return fact
