@@ -157,19 +157,17 @@ def revenue_ignoring_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_ignoring_deletes(feeds.order_events, feeds.order_items)
 
 
+def _states_and_lines(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    feeds = Feeds(spark, source_dir)
+    return orders_plan.order_states(feeds.order_events), items_plan.clean_order_items(feeds.order_items, feeds.products)
+
+
 def compare_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds, orders, clean = _models(spark, source_dir)
-    buggy = reports.revenue_ignoring_deletes(feeds.order_events, feeds.order_items)
-    return reports.compare_reports(reports.revenue_per_store(orders, clean), buggy)
+    return reports.compare_reports(*_states_and_lines(spark, source_dir))
 
 
 def changed_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    feeds, orders, clean = _models(spark, source_dir)
-    buggy_orders = orders_plan.current_orders(feeds.order_events, trust_delete_status=True)
-    return reports.changed_top_categories(
-        reports.top_category_per_store(orders, clean),
-        reports.top_category_per_store(buggy_orders, clean),
-    )
+    return reports.changed_top_categories(*_states_and_lines(spark, source_dir))
 
 
 def account_for_every_line(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from orderlake.functions.money import is_plain_decimal, strip_symbol
 from orderlake.functions.text import normalize_label
 from orderlake.functions.time import epoch_micros_ntz, event_time_format, parse_event_time
 from orderlake.operators.cdc import event_states, latest_col, merge_states
+from orderlake.operators.relational import row_count
 from orderlake.plans.items import with_clean_values
 from orderlake.plans.orders import EVENT_TIME_SQL, LATEST_EVENT_SQL, ORDER_LOG, resolve_orders
 
@@ -68,7 +69,7 @@ def table_counts(events: DataFrame, items: DataFrame, products: DataFrame, store
     named = {"order_events": events, "order_items": items, "products": products, "stores": stores}
     counts = None
     for name, df in named.items():
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        one = row_count(df, "n").select(F.lit(name).alias("t"), "n")
         counts = one if counts is None else counts.unionByName(one)
     return counts.agg(*[
         F.coalesce(F.max(F.when(F.col("t") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{name}_count")
@@ -256,20 +257,42 @@ def orders_without_create_month(orders: DataFrame, events: DataFrame) -> DataFra
 
 
 def timestamp_order_conflicts(events: DataFrame) -> DataFrame:
-    """Orders whose event times run against their sequence numbers.
+    """Orders whose event times run against their sequence numbers, with the number of conflicting pairs.
 
-    Rows are first reduced to one per (order, sequence number) with the earliest and
-    latest readable time, so redeliveries add nothing. A pair (a, b) with a before b
-    conflicts when a's latest time is after b's earliest; the self-join on the order
-    keeps only those pairs.
+    Rows are first reduced to one per (order, sequence number) with the earliest and latest
+    readable time, so redeliveries add nothing. A pair (a, b) with a before b conflicts when
+    a's latest time is after b's earliest. Orders without a conflict leave by a running
+    maximum; for the others pairs are counted without making them, see :func:`later_before`.
     """
     t = parse_event_time("event_ts")
     per_seq = (events.where(t.isNotNull()).groupBy("order_id", "event_seq")
                .agg(F.min(t).alias("t_min"), F.max(t).alias("t_max")))
-    a = per_seq.select("order_id", F.col("event_seq").alias("a_seq"), F.col("t_max").alias("a_max"))
-    b = per_seq.select("order_id", F.col("event_seq").alias("b_seq"), F.col("t_min").alias("b_min"))
-    pairs = a.join(b, "order_id").where((F.col("a_seq") < F.col("b_seq")) & (F.col("b_min") < F.col("a_max")))
-    return pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("conflicts"))
+    before = Window.partitionBy("order_id").orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
+    against = F.coalesce(F.max("t_max").over(before) > F.col("t_min"), F.lit(False))
+    marked = per_seq.withColumn("_against", against)
+    marked = marked.withColumn("_any", F.max("_against").over(Window.partitionBy("order_id"))).where("_any")
+    both = F.explode(F.array(
+        F.struct(F.lit(0).alias("is_latest"), F.col("t_min").alias("t")),
+        F.struct(F.lit(1).alias("is_latest"), F.col("t_max").alias("t"))))
+    return later_before(marked.select("order_id", "event_seq", both.alias("_e")).select("order_id", "event_seq", "_e.*"))
+
+
+def later_before(times: DataFrame) -> DataFrame:
+    """Per order, the pairs of a latest time and an earliest time behind it that is smaller.
+
+    Times are replaced by their rank. Of two different ranks the larger has a 1 and the smaller
+    a 0 in the first bit that differs, so for each bit, and among ranks alike in the bits above
+    it, running counts of ones give the pairs: n log n rows instead of n squared.
+    """
+    order = Window.partitionBy("order_id")
+    ranked = times.withColumn("rank", F.dense_rank().over(order.orderBy("t")))
+    bits = F.sequence(F.lit(0), F.floor(F.log2(F.max("rank").over(order))).cast("int"))
+    split = ranked.withColumn("bits", bits).withColumn("bit", F.explode("bits"))
+    one = F.expr("shiftright(rank, bit) % 2 = 1")
+    alike = Window.partitionBy("order_id", "bit", F.expr("shiftright(rank, bit + 1)")).orderBy("event_seq", "is_latest")
+    seen = F.count_if(one & (F.col("is_latest") == 1)).over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    counted = split.select("order_id", F.when(~one & (F.col("is_latest") == 0), seen).alias("pairs"))
+    return counted.groupBy("order_id").agg(F.sum("pairs").alias("conflicts"))
 
 
 def status_transitions(events: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def full_batch_run(feeds: Feeds, ws: Workspace, month: dt.date | str = reports.D
     materialize(table_counts(raw.order_events, raw.order_items, raw.products, raw.stores),
                 ws.path("input_counts"), mode="overwrite")
 
-    orders = materialize(orders_plan.current_orders(raw.order_events), ws.path("current_orders"), mode="overwrite")
+    states = materialize(orders_plan.order_states(raw.order_events), ws.path("order_states"), mode="overwrite")
+    orders = materialize(orders_plan.resolve_orders(states), ws.path("current_orders"), mode="overwrite")
     clean = materialize(items_plan.clean_order_items(raw.order_items, raw.products),
                         ws.path("clean_order_items"), mode="overwrite")
 
@@ -36,7 +37,7 @@ def full_batch_run(feeds: Feeds, ws: Workspace, month: dt.date | str = reports.D
                           mode="overwrite")
     materialize(reports.top_category_per_store(orders, clean, month), ws.path("top_category_per_store"),
                 mode="overwrite")
-    buggy = materialize(reports.revenue_ignoring_deletes(raw.order_events, raw.order_items, month),
-                        ws.path("revenue_ignoring_deletes"), mode="overwrite")
-    materialize(reports.compare_reports(revenue, buggy), ws.path("compare_reports"), mode="overwrite")
+    compared = materialize(reports.compare_reports(states, clean, month), ws.path("compare_reports"), mode="overwrite")
+    materialize(compared.where("buggy_revenue IS NOT NULL").select("store_id", "buggy_revenue"),
+                ws.path("revenue_ignoring_deletes"), mode="overwrite")
     return revenue

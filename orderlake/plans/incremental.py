@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
+from orderlake.operators.relational import latest_per_key
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
 from orderlake.sources.tables import materialize, read_or_empty, replace_partitions
 
@@ -203,23 +204,20 @@ def replay_history(log: DataFrame) -> DataFrame:
 def state_after_load(history: DataFrame, load) -> DataFrame:
     """Current-orders rows as they stood after a given load, from a replay history."""
     upto = history.where(F.col("applied_load") <= F.lit(load).cast("timestamp"))
-    last = upto.groupBy("order_id").agg(F.max("applied_load").alias("applied_load"))
-    return resolve_orders(upto.join(last, ["order_id", "applied_load"]))
+    return resolve_orders(latest_per_key(upto, ["order_id"], ["applied_load"]))
 
 
 def replay_loads_incrementally(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    """Replay the whole log load by load; store the state history and the last load applied.
+    """Replay the whole log load by load; store the state history and a record of every load applied.
 
     The history table holds the state of each order after each load that touched it,
     so the state after any load L is the newest history row per order at or before L.
     The returned final state equals the current orders of the whole log.
     """
     history = materialize(replay_history(log), f"{root}/state_history", mode="overwrite")
-    loads = history.agg(F.max("applied_load").alias("last_applied_load"), F.count_distinct("applied_load")
-                        .alias("loads_applied"))
-    loads.write.mode("append").parquet(f"{root}/applied_loads")
-    last = history.groupBy("order_id").agg(F.max("applied_load").alias("applied_load"))
-    return resolve_orders(history.join(last, ["order_id", "applied_load"]))
+    loads = history.groupBy("applied_load").agg(F.count(F.lit(1)).alias("orders_touched"))
+    materialize(loads, f"{root}/applied_loads", mode="overwrite")
+    return resolve_orders(latest_per_key(history, ["order_id"], ["applied_load"]))
 
 
 def replay_loads(store: OrderStateStore, log: DataFrame, loads: list, on_step=None) -> None:

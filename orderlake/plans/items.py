@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import fill_default, net_revenue, parse_price
-from orderlake.operators.relational import any_flag, dedupe_keep_first, lookup_dimension
+from orderlake.operators.relational import any_flag, dedupe_keep_first, flag_rows, lookup_dimension
 
 ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount"]
 BUSINESS_KEY = ["order_id", "product_id", "quantity", "price", "discount"]
@@ -57,16 +57,18 @@ def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_fl
     lines = deduplicated_lines(items)
     catalogue = products.select("product_id", "category", "is_active", "product_name")
     looked_up = lookup_dimension(lines, catalogue, "product_id", found_col="_known")
-    out = looked_up.select(
+    flagged = flag_rows(looked_up, {
+        "is_orphan_product": ~F.col("_known"),
+        "has_zero_qty": F.col("quantity") == 0,
+        "has_zero_price": F.col("price") == 0,
+        "has_negative_price": F.col("price") < 0,
+    })
+    out = flagged.select(
         "order_item_id", "order_id", "product_id", "quantity",
         F.col("price").alias("unit_price"),
         F.col("discount").alias("discount_amount"),
         fill_default("category", UNCATEGORIZED).alias("category"),
-        "is_active",
-        (~F.col("_known")).alias("is_orphan_product"),
-        (F.col("quantity") == 0).alias("has_zero_qty"),
-        (F.col("price") == 0).alias("has_zero_price"),
-        (F.col("price") < 0).alias("has_negative_price"),
+        "is_active", "is_orphan_product", "has_zero_qty", "has_zero_price", "has_negative_price",
         net_revenue("quantity", "price", "discount").alias("net_revenue"),
         F.col("discount_amount").isNull().alias("discount_was_null"),
         "product_name",

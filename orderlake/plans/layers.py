@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators.relational import lookup_dimension, sum_by, top_per_group
+from orderlake.operators.relational import lookup_dimension, row_count, sum_by, top_per_group
 from orderlake.plans import incremental
 from orderlake.plans.items import CLEAN_COLUMNS, clean_order_items
 from orderlake.plans.orders import current_orders
@@ -43,8 +43,7 @@ def load_raw_sources(feeds: Feeds, ws: Workspace, *, mode: str = "errorifexists"
     counts = None
     for name in FEED_NAMES:
         stored = materialize(feeds.read(name), ws.path(f"raw/{name}"), mode=mode)
-        one = stored.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(name).alias("table_name"), "rows_loaded")
+        one = row_count(stored, "rows_loaded").select(F.lit(name).alias("table_name"), "rows_loaded")
         counts = one if counts is None else counts.unionByName(one)
     return counts
 
@@ -88,7 +87,7 @@ def load_bronze(feeds: Feeds, bronze_root: str, load_id: str | None = None) -> D
     counts = None
     for name in FEED_NAMES:
         rows = read_bronze(feeds.spark, bronze_root, name, load_id)
-        one = rows.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
+        one = row_count(rows, "rows_stored").select(F.lit(name).alias("table_name"), "rows_stored")
         counts = one if counts is None else counts.unionByName(one)
     return counts
 
@@ -121,10 +120,8 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
     lines = materialize(clean_order_items(items, products, with_discount_flag=True),
                         f"{silver_root}/stg_order_items_flagged", mode="overwrite")
     clean = materialize(lines.select(*CLEAN_COLUMNS), f"{silver_root}/stg_order_items", mode="overwrite")
-    return orders.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("stg_current_orders").alias("table_name"), "row_count"
-    ).unionByName(clean.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("stg_order_items").alias("table_name"), "row_count"))
+    counted = lambda df, name: row_count(df, "row_count").select(F.lit(name).alias("table_name"), "row_count")
+    return counted(orders, "stg_current_orders").unionByName(counted(clean, "stg_order_items"))
 
 
 # Gold ----------------------------------------------------------------------------------

@@ -63,7 +63,7 @@ class Refresh:
         pulled = events.count()
         incoming = materialize(batch_states(events), ws.path("incoming"))
         before = materialize(self.store.states_of(incoming), ws.path("before"))
-        after = merge_states(before.unionByName(incoming.drop("seen")), ORDER_LOG)
+        after = materialize(merge_states(before.unionByName(incoming.drop("seen")), ORDER_LOG), ws.path("after"))
         months = resolve_orders(before).select("create_month").unionByName(resolve_orders(after).select("create_month"))
         months = materialize(months.distinct(), ws.path("months"))
         listed = [r["create_month"] for r in months.collect()]  # one row per month

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import exact_sum, net_revenue
+from orderlake.functions.money import cents, exact_sum, net_revenue
 from orderlake.operators.relational import sum_by, top_per_group
 from orderlake.plans.items import CLEAN_ORDER_ITEMS_SQL, deduplicated_lines
-from orderlake.plans.orders import CURRENT_ORDERS_SQL, current_orders
+from orderlake.plans.orders import CURRENT_ORDERS_SQL, current_orders, resolve_orders, resolved_status
 
 DEFAULT_MONTH = dt.date(2024, 5, 1)
 COMPLETED = "completed"
@@ -165,26 +165,44 @@ def revenue_ignoring_deletes(events: DataFrame, items: DataFrame,
     return sum_by(lines.join(scope, "order_id", "inner"), ["store_id"], "net_revenue", alias="buggy_revenue")
 
 
-def compare_reports(fixed: DataFrame, buggy: DataFrame) -> DataFrame:
-    """Per store: fixed and deletes-ignoring revenue and their difference."""
-    both = fixed.join(buggy, "store_id", "full")
-    return both.select(
-        "store_id", "net_revenue", "buggy_revenue",
-        (F.coalesce("buggy_revenue", F.lit(0.0)).cast("decimal(38,9)")
-         - F.coalesce("net_revenue", F.lit(0.0)).cast("decimal(38,9)")).cast("double").alias("delta"),
-    )
+def _lines_under_both(states: DataFrame, clean: DataFrame, month: dt.date | str) -> DataFrame:
+    """Lines of orders that count in the month, by the fixed status or by the stale one of a delete row.
+
+    ``fixed`` and ``stale`` tell which. ``states`` are merged order states, so one pass over
+    the events and one over the lines serve both readings.
+    """
+    orders = resolve_orders(states, keep=[resolved_status(trust_delete_status=True).alias("stale_status")])
+    counts = lambda status: F.coalesce(F.col(status) == COMPLETED, F.lit(False))
+    orders = orders.where(F.col("create_month") == month_literal(month)).select(
+        "order_id", "store_id", counts("current_status").alias("fixed"), counts("stale_status").alias("stale"))
+    return clean.join(orders.where("fixed OR stale"), "order_id", "inner")
 
 
-def changed_top_categories(fixed_winners: DataFrame, buggy_winners: DataFrame) -> DataFrame:
-    """Stores whose set of winning categories differs between two rankings."""
-    a = fixed_winners.groupBy("store_id").agg(F.array_sort(F.collect_set("category")).alias("top_fixed"))
-    b = buggy_winners.groupBy("store_id").agg(F.array_sort(F.collect_set("category")).alias("top_ignoring"))
-    both = a.join(b, "store_id", "full").select(
-        "store_id",
-        F.coalesce("top_fixed", F.array().cast("array<string>")).alias("top_fixed"),
-        F.coalesce("top_ignoring", F.array().cast("array<string>")).alias("top_ignoring"),
-    )
-    return both.where(F.col("top_fixed") != F.col("top_ignoring"))
+def compare_reports(states: DataFrame, clean: DataFrame, month: dt.date | str = DEFAULT_MONTH) -> DataFrame:
+    """Per store: fixed and deletes-ignoring revenue and their difference."""
+    lines = _lines_under_both(states, clean, month)
+    sums = lines.groupBy("store_id").agg(
+        *(exact_sum(F.when(F.col(side), F.col("net_revenue"))).alias(side) for side in ("fixed", "stale")))
+    delta = F.coalesce("stale", F.lit(0)) - F.coalesce("fixed", F.lit(0))
+    return sums.select(
+        "store_id", F.col("fixed").cast("double").alias("net_revenue"), F.col("stale").cast("double").alias("buggy_revenue"),
+        delta.cast("double").alias("delta"))
+
+
+def changed_top_categories(states: DataFrame, clean: DataFrame, month: dt.date | str = DEFAULT_MONTH) -> DataFrame:
+    """Stores whose set of winning categories changes when the stale status of deletes is trusted."""
+    lines = _lines_under_both(states, clean, month)
+    sums = lines.groupBy("store_id", "category").agg(
+        *(F.count_if(F.col(side)).alias(f"{side}_lines") for side in ("fixed", "stale")),
+        *(exact_sum(F.when(F.col(side), F.col("net_revenue"))).alias(side) for side in ("fixed", "stale")))
+    # categories without a line on a side come after those with one, also where revenue is NULL
+    place = lambda side: F.rank().over(Window.partitionBy("store_id").orderBy(
+        F.desc(F.col(f"{side}_lines") > 0), F.desc_nulls_last(cents(side))))
+    ranked = sums.withColumns({"fixed_rank": place("fixed"), "stale_rank": place("stale")})
+    winners = lambda side: F.array_sort(F.collect_set(
+        F.when((F.col(f"{side}_rank") == 1) & (F.col(f"{side}_lines") > 0), F.col("category"))))
+    both = ranked.groupBy("store_id").agg(winners("fixed").alias("top_fixed"), winners("stale").alias("top_ignoring"))
+    return both.where("top_fixed != top_ignoring")
 
 
 # DuckDB statements for the test suite, over views named after the feeds.

@@ -99,7 +99,11 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def store_by_key(df: DataFrame, key: str, path: str, buckets: int = 64) -> DataFrame:
-    """Store a table in buckets of a key, so that joins on the key need not shuffle it again."""
+    """Store a table in buckets of a key, so that joins on the key need not shuffle it again.
+
+    That holds for joins with stored tables. Spark may prefer the partitions of a side that was
+    just shuffled for another reason, if it has more of them than there are buckets.
+    """
     name = f"orderlake_{uuid.uuid4().hex[:12]}"
     df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)

@@ -11,7 +11,7 @@ from orderlake.plans import incremental, layers, refresh
 from orderlake.plans.items import clean_order_items
 from orderlake.plans.orders import current_orders
 from orderlake.sources import Feeds
-from orderlake.sources.tables import store_by_key
+from orderlake.sources.tables import materialize, store_by_key
 from orderlake.streaming import MonthlyRevenue
 
 
@@ -90,16 +90,17 @@ def test_runs_equal_a_full_build(spark, sf_small, scratch, monkeypatch):
 def test_stored_lines_are_joined_where_they_lie(spark, sf_small, scratch):
     feeds = Feeds(spark, sf_small)
     lines = store_by_key(clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True), "order_id", f"{scratch}/lines")
+    orders = materialize(current_orders(feeds.order_events), f"{scratch}/orders")
     before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        fact = layers.fct_order_revenue(current_orders(feeds.order_events), lines, feeds.products, feeds.stores)
+        fact = layers.fct_order_revenue(orders, lines, feeds.products, feeds.stores)
         plan = fact._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert plan.count("Exchange hashpartitioning(order_id") == 1  # of the events alone
+    assert plan.count("Exchange hashpartitioning(order_id") == 1  # of the orders alone
 
 
 def test_streamed_revenue_after_an_empty_report(spark, scratch):
