@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.memory import release
 from orderlake.llm.stored import stored
 from orderlake.llm.tokens import token_ids
 
@@ -62,6 +63,7 @@ def plan(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, in
 
 def _pieces(tokenizer: str, room: int, end: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         ids, last = token_ids(tokenizer), end.to_bytes(4, "little")
         for b in batches:
             rows: list[tuple] = []

@@ -18,6 +18,13 @@ _INVERSE = pow(BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = {BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
+
+def forget_powers() -> None:
+    """Drop the tables that have grown with the texts seen so far."""
+    for base in _powers:
+        _powers[base] = np.ones(1, np.uint64)
+
+
 #: Bytes that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True

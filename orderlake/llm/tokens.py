@@ -12,8 +12,8 @@ from itertools import islice
 
 import numpy as np
 
-#: Words a process remembers; beyond that the later half, mostly rare words, is forgotten.
-MEMORY = 1_500_000
+#: Words a process remembers, about 200 bytes each; beyond that the later half, mostly rare words, is forgotten.
+MEMORY = 500_000
 _PUNCTUATION = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum())
 
 
