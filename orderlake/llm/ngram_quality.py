@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SYMBOLS = "[#*$%&|<>]"
 #: Buckets of hashed words and pairs; the least mean log ratio.
 BUCKETS, LEAST_RATIO = 1 << 14, -0.5
+#: Ids of trusted texts that are sent to every task, at most about 100 MB.
+BROADCAST = 1_000_000
 #: Words of a window whose repeats count.
 WINDOW = 8
 
@@ -74,9 +76,11 @@ def duplicate_lines(text: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, its log probability in trusted texts less that in all texts.
 
-    trusted: doc_id of trusted texts, all of which are counted.
+    trusted: doc_id of trusted texts, all of which are counted. Up to BROADCAST ids go to every
+    task, so that texts stay where they are; more are joined as Spark sees fit.
     """
     ids = trusted.select("doc_id").distinct().withColumn("good", F.lit(1))
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST else ids
     known = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     hashed = with_hashes(known.select("good", words(F.col("text")).alias("words")))
     seen = hashed.select("good", F.explode(F.concat("word_hashes", "pair_hashes")).alias("hash")).select("good", bucket(F.col("hash")).alias("bucket"))
