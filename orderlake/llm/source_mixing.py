@@ -11,10 +11,11 @@ length. A mix is a list of slots, each holding one block:
    block comes twice before all have come once. Blocks are joined by number.
 
 The last slot of a source takes only the first words of its block, so a source gives its
-target to the word. Everything follows from the rows and a seed; a rerun agrees.
+target to the word. Texts follow one another in an order that comes from their content, so the
+same rows give the same mix however they are stored and on any number of cores.
 
 A null text has no words; null is a source of its own, the last. Repeated rows are separate
-documents. An empty table gives an empty result.
+documents. An empty table gives an empty result. Other columns are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.memory import release
 from orderlake.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,8 +107,9 @@ def _slots(sizes: Sequence[int], wanted: Sequence[int], block: int, seed: int):
 
 
 class Mix:
-    """The plan of a mix over documents with the columns source and size (words), and any others.
+    """The plan of a mix over documents with the columns source, size (words) and place, and any others.
 
+    place: a hash of what tells documents apart, by which they are ordered.
     documents: the stored rows with row (a number), source_no, source_size and target.
     slots: a row for each block of the mix, with its shard and place.
     """
@@ -129,13 +132,13 @@ class Mix:
 
     def pieces(self) -> DataFrame:
         """row, block, begin and end (words of the document) and offset (of begin in the block)."""
-        docs = self.documents.where("size > 0").select("row", "source_no", "size")
-        docs = docs.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(1 + docs.count() // SOME)))
+        docs = self.documents.where("size > 0").select("row", "source_no", "size", "place")
+        docs = docs.withColumn("part", F.pmod("place", F.lit(1 + docs.count() // SOME)))
         # a source may hold a large share of all rows: parts of it are summed on their own
         before = lambda *keys: Window.partitionBy(*keys)
         parts = docs.groupBy("source_no", "part").agg(F.sum("size").alias("sum"))
         parts = parts.select("source_no", "part", (F.sum("sum").over(before("source_no").orderBy("part")) - F.col("sum")).alias("base"))
-        start = F.sum("size").over(before("source_no", "part").orderBy("row")) - F.col("size")
+        start = F.sum("size").over(before("source_no", "part").orderBy("place", "size", "row")) - F.col("size")
         placed = docs.withColumn("start", start).join(parts, ["source_no", "part"]).withColumn("start", F.col("start") + F.col("base"))
         blocks = F.sequence(F.floor(F.col("start") / self.block), F.floor((F.col("start") + F.col("size") - 1) / self.block))
         placed = placed.select("row", "source_no", "start", "size", F.explode(blocks).alias("block"))
@@ -151,12 +154,15 @@ class Mix:
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    """source, size and place of each document, and all of it as one column."""
+    known = [c for c in ("doc_id", "source", "text") if c in docs.columns]
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("source", size.alias("size"), F.xxhash64(*known).alias("place"), F.struct(*docs.columns).alias("document"))
 
 
 def mixed_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its words and its source's, the source's target, and the words the mix takes."""
-    docs = sized(spark.read.parquet(f"{source_dir}/documents.parquet")).select("doc_id", "source", "size")
+    docs = sized(spark.read.parquet(f"{source_dir}/documents.parquet")).select("document.doc_id", "source", "size", "place")
     mix = Mix(docs, weights=(3, 1, 2), share=1.5, repeats=2)
     taken = mix.taken().groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
     return mix.documents.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
@@ -168,10 +174,11 @@ def _fragments(names: list[str]):
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import re
 
+        release()
         word = re.compile(WORD)
         for b in batches:
-            at, texts = [], []
-            for k, (text, size, spans) in enumerate(zip(b.column("text").to_pylist(), b.column("size").to_pylist(), b.column("spans").to_pylist(), strict=True)):
+            at, texts, documents = [], [], b.column("document")
+            for k, (text, size, spans) in enumerate(zip(documents.field("text").to_pylist(), b.column("size").to_pylist(), b.column("spans").to_pylist(), strict=True)):
                 places = None
                 for begin, end in joined(spans):
                     if (begin, end) != (0, size):
@@ -180,9 +187,9 @@ def _fragments(names: list[str]):
                     else:
                         texts.append(text)
                     at.append(k)
-            rows = b.take(pa.array(at, pa.int64()))
+            rows = documents.take(pa.array(at, pa.int64()))
             own = {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
-            yield pa.record_batch([own.get(n, rows.column(n) if n not in own else None) for n in names], names=names)
+            yield pa.record_batch([own[n] if n in own else rows.field(n) for n in names], names=names)
 
     return fragments
 
@@ -206,4 +213,4 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     mix = Mix(sized(docs), weights, share, repeats)
     spans = mix.taken().groupBy("row").agg(F.collect_list(F.struct("pass", "begin", "end")).alias("spans"))
     schema = ", ".join(f"`{f.name}` {'long' if f.name == 'n_chars' else f.dataType.simpleString()}" for f in docs.schema.fields)
-    return mix.documents.join(spans, "row").select(*docs.columns, *(["size"] if "size" not in docs.columns else []), "spans").mapInArrow(_fragments(docs.columns), schema)
+    return mix.documents.join(spans, "row").select("document", "size", "spans").mapInArrow(_fragments(docs.columns), schema)
