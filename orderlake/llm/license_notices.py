@@ -7,6 +7,7 @@ version may not be edited, so similar notices of other licences do not match.
 
 Texts are compared in lower case as words parted by single spaces. A null or empty text has
 no words and no labels; repeated rows get the same result; an empty table gives an empty one.
+Columns other than doc_id and text are left out.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +51,17 @@ NOTICES = (
     Notice("mit", "under the* mit *license", 2, base=True),
     Notice("apache-2", "*apache *license version* 2*", 2, base=True),
     Notice("cc-by-nc", "*cc by nc*", 0, base=True),
-    Notice("gpl-3", "gnu* general public *license version* 3*", 2),
+    Notice("agpl-3", "gnu* affero *general public license version* 3*", 2),
+    Notice("boost-1", "*boost *software license version* 1*", 2),
+    Notice("bsd-2-clause", "*bsd 2 *clause license", 2),
     Notice("bsd-3-clause", "*bsd 3 *clause license", 2),
+    Notice("cc-by-sa", "*cc by sa*", 0),
+    Notice("epl-2", "*eclipse *public license version* 2*", 2),
+    Notice("gpl-2", "gnu* general public *license version* 2*", 2),
+    Notice("gpl-3", "gnu* general public *license version* 3*", 2),
+    Notice("isc", "under the* isc *license", 2),
+    Notice("lgpl-2", "gnu* lesser *general public license version* 2*", 2),
+    Notice("lgpl-3", "gnu* lesser *general public license version* 3*", 2),
     Notice("mpl-2", "*mozilla *public license version* 2*", 2),
 )
 
@@ -71,7 +82,13 @@ def scan(text: bytes | None, notices: Sequence[tuple[Notice, list, regex.Pattern
     """The values of FOUND for one text."""
     words = (text or b"").translate(_WORDS).split()
     line = b" %b " % b" ".join(words)
-    word_at = lambda at: line.count(b" ", 0, at) - 1
+    spaces: list[np.ndarray] = []  # where words part, found at the first notice
+
+    def word_at(at: int) -> int:
+        if not spaces:
+            spaces.append(np.flatnonzero(np.frombuffer(line, np.uint8) == 32))
+        return int(np.searchsorted(spaces[0], at)) - 1
+
     exact, spans, score = [], set(), 0.0
     for notice, pieces, pattern in notices:
         size, k = len(notice.phrase), notice.errors
@@ -127,5 +144,5 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document: its license notices, exact and with errors."""
-    return find_notices(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("spans")
+    """Per document: its license notices, exact and with errors, and where they stand."""
+    return find_notices(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -1,10 +1,11 @@
 """Exact places against a plain word search, and notices with errors."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from orderlake.llm.license_notices import find_notices
+from orderlake.llm.license_notices import NOTICES, find_notices, scan
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -23,7 +24,8 @@ CASES = [
     ("Released undr the MIT Licence.", "mit", None),
     ("é Licensed under the Apache Licence, Version 2.0. CC-BY-NC cc by nc by nc", "apache-2,cc-by-nc", 1.0),
     ("Licensed under the Apache License, Version 1.1", "", 0.0),
-    ("under the ISC license, under the BSD license, CC BY ND, CC BY", "", 0.0),
+    ("under the ISC license, under the BSD license, CC BY ND, CC BY", "isc", 1.0),
+    ("GNU Lesser General Public License, version 2.1 or GNU Affero General Public Licence version 3", "agpl-3,lgpl-2", 1.0),
     ("GNU General Public License, version 3; under\nthe mit\tlicense under the mit license", "gpl-3,mit", 1.0),
     ("commit license under the mitt license", "", 0.0),
     ("under the MIT lic\u200bense", "mit", None),
@@ -46,6 +48,19 @@ def test_made_up_texts(spark):
     assert find_notices(docs.limit(0)).collect() == []
 
 
+def test_a_very_long_text_of_notices():
+    """Made up for the test: 10 MB that need time in proportion to their length."""
+    ready = [(n, n.pieces, n.pattern) for n in NOTICES]
+    seconds = []
+    for times in (20_000, 200_000):
+        text = b"Under the MIT license. Apache Licence, version 2. " * times
+        began = time.process_time()
+        found = scan(text, ready)
+        seconds.append(time.process_time() - began)
+        assert found[:4] == (8 * times, times, 0, 8 * times - 8) and found[5] == "apache-2,mit"
+    assert seconds[1] < 25 * seconds[0]
+
+
 def test_documents_of_a_folder(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     found = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in find_notices(docs).collect()}
