@@ -26,7 +26,7 @@ from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
 from orderlake.operators.relational import latest_per_key
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import materialize, read_or_empty, replace_partitions
+from orderlake.sources.tables import materialize, open_table, replace_partitions
 
 DEFAULT_MARK = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -117,7 +117,7 @@ class OrderStateStore:
 
     def rows(self, before: int | None = None) -> DataFrame:
         """States as the batches wrote them, of all batches or of those with a smaller number."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
+        rows = open_table(self.spark, self.path, self.schema, ["batch"])
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def states(self) -> DataFrame:

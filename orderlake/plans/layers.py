@@ -27,7 +27,7 @@ from orderlake.plans.items import CLEAN_COLUMNS, clean_order_items
 from orderlake.plans.orders import current_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize, read_or_empty, read_table
+from orderlake.sources.tables import Workspace, materialize, open_table, read_table
 
 FEED_NAMES = ("order_events", "order_items", "products", "stores")
 LOAD_ID, LOADED_AT = "_load_id", "_loaded_at"
@@ -72,7 +72,7 @@ def finish_load(spark: SparkSession, bronze_root: str, load_id: str) -> None:
 
 def finished_loads(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Loads that are complete: ``_load_id`` and ``finished_at``."""
-    return read_or_empty(spark, f"{bronze_root}/loads", f"{LOAD_ID} string, finished_at timestamp")
+    return open_table(spark, f"{bronze_root}/loads", f"{LOAD_ID} string, finished_at timestamp")
 
 
 def load_bronze(feeds: Feeds, bronze_root: str, load_id: str | None = None) -> DataFrame:

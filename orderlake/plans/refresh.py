@@ -19,7 +19,7 @@ from orderlake.operators.cdc import merge_states
 from orderlake.plans import layers
 from orderlake.plans.incremental import OrderStateStore, batch_states, events_until, read_events_since
 from orderlake.plans.orders import ORDER_LOG, resolve_orders
-from orderlake.sources.tables import Workspace, materialize, read_or_empty
+from orderlake.sources.tables import Workspace, materialize, open_table
 
 RUNS = "run long, mark_micros long, rows_pulled long, orders_touched long, months_rebuilt long, net_revenue double"
 
@@ -48,7 +48,7 @@ class Refresh:
         rows = layers.fct_order_revenue(resolve_orders(after), lines, products, stores)
         month = F.col("create_month")
         listed = month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False))
-        old = read_or_empty(self.spark, self.fact_path, schemas.FACT_ORDER_REVENUE).where(listed)
+        old = open_table(self.spark, self.fact_path, schemas.FACT_ORDER_REVENUE, ["create_month"]).where(listed)
         return old.select(*layers.FACT_COLUMNS).join(touched.select("order_id"), "order_id", "left_anti").select(*layers.FACT_COLUMNS).unionByName(rows)
 
     def run(self, lines: DataFrame, products: DataFrame, stores: DataFrame, until=None) -> tuple:

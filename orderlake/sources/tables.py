@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -83,14 +82,10 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table, or no rows where nothing is stored yet. Any other trouble is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def open_table(spark: SparkSession, path: str, schema, by: Sequence[str] = ()) -> DataFrame:
+    """A stored table, created without rows where there is none yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*by).parquet(path)
+    return read_table(spark, path, schema)
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:

@@ -29,7 +29,7 @@ from orderlake.functions.money import SUM_TYPE
 from orderlake.operators.cdc import merge_states
 from orderlake.plans.incremental import OrderStateStore, batch_states
 from orderlake.plans.orders import EVENT_COLUMNS, ORDER_LOG, resolve_orders
-from orderlake.sources.tables import Workspace, materialize, read_or_empty, replace_partitions
+from orderlake.sources.tables import Workspace, materialize, open_table, replace_partitions
 
 REVENUE_CHANGES = f"store_id string, create_month date, lines long, valued long, revenue {SUM_TYPE}, batch long"
 
@@ -88,7 +88,7 @@ class MonthlyRevenue:
 
     def report(self) -> DataFrame:
         """(store_id, create_month, lines, net_revenue) after all batches so far."""
-        rows = _summed(read_or_empty(self.spark, self.path, REVENUE_CHANGES)).where("lines != 0")
+        rows = _summed(open_table(self.spark, self.path, REVENUE_CHANGES, ["batch"])).where("lines != 0")
         return rows.select(
             "store_id", "create_month", "lines",
             F.when(F.col("valued") > 0, F.col("revenue")).cast("double").alias("net_revenue"))
