@@ -13,10 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.relational import preview
-from orderlake.plans import audits, baskets, batch, followup, history, incremental, layers
+from orderlake.plans import audits, baskets, batch, customers, followup, history, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
-from orderlake.plans import refresh, reports
+from orderlake.plans import publish, refresh, reports, stores
 from orderlake.sources.feeds import Feeds
 from orderlake.sources.tables import Workspace, materialize, store_by_key
 
@@ -321,6 +321,28 @@ def refund_rate_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.refund_rate_per_store(orders_plan.current_orders(Feeds(spark, source_dir).order_events))
 
 
+# Stores and customers ----------------------------------------------------------------
+
+def silent_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stores.silent_stores(Feeds(spark, source_dir).order_events)
+
+
+def completion_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stores.completion_times(Feeds(spark, source_dir).order_events)
+
+
+def list_to_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds, orders, clean = _models(spark, source_dir)
+    return stores.list_to_net_revenue(orders, clean, feeds.products)
+
+
+def customer_record_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each order's customer when the order came in, from a stored order history."""
+    feeds = Feeds(spark, source_dir)
+    clean = items_plan.clean_order_items(feeds.order_items, feeds.products)
+    return customers.customer_record_at_order(current_orders_history(spark, source_dir), clean)
+
+
 # Layers ------------------------------------------------------------------------------
 
 def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,6 +411,14 @@ def rebuild_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
                                       store)
 
 
+def publish_revenue_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store what changed in the revenue-earning lines since the default mark, then the next mark."""
+    feeds = Feeds(spark, source_dir)
+    lines = items_plan.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
+    return publish.publish_revenue_changes(
+        feeds.order_events, lines, feeds.products, feeds.stores, Workspace.fresh(spark, "publish").root)
+
+
 def full_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.full_batch_run(Feeds(spark, source_dir), Workspace.fresh(spark, "batch"))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,19 +126,21 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
 
 # Gold ----------------------------------------------------------------------------------
 
-def fct_order_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def fct_order_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame, stores: DataFrame,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """One row per clean line whose order is in the state, with order, product and store.
 
     ``lines`` are clean order lines carrying ``discount_was_null`` (and ``product_name``,
     else it is looked up in ``products``). The order side is as large as the log, so it
-    joins by a shuffle on ``order_id``; stores are looked up behind a size check.
+    joins by a shuffle on ``order_id``; stores are looked up behind a size check. ``keep``
+    names further columns of ``orders`` to carry along.
     """
-    order_cols = orders.select("order_id", "store_id", "customer_id", "current_status", "create_month")
+    order_cols = orders.select("order_id", "store_id", "customer_id", "current_status", "create_month", *keep)
     joined = lines.join(order_cols, "order_id", "inner")
     if "product_name" not in lines.columns:
         joined = lookup_dimension(joined, products.select("product_id", "product_name"), "product_id")
     joined = lookup_dimension(joined, stores.select("store_id", "store_name", "state", "tenant_id"), "store_id")
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*keep, *FACT_COLUMNS)
 
 
 def write_fact(fact: DataFrame, path: str, *, mode: str = "overwrite") -> DataFrame:
