@@ -16,7 +16,7 @@ from orderlake.operators.relational import preview
 from orderlake.plans import audits, baskets, batch, customers, followup, history, incremental, layers
 from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
-from orderlake.plans import publish, refresh, reports, stores
+from orderlake.plans import privacy, publish, refresh, reports, stores
 from orderlake.sources.feeds import Feeds
 from orderlake.sources.tables import Workspace, materialize, store_by_key
 
@@ -411,6 +411,15 @@ def rebuild_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
                                       store)
 
 
+def forget_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and build all layers, then erase customers not heard of since the default cut-off from each."""
+    ws = Workspace.fresh(spark, "privacy")
+    tables = [ws.path("bronze"), ws.path("silver"), ws.path("gold/fct_order_revenue")]
+    layers.load_bronze(Feeds(spark, source_dir), tables[0])
+    layers.rebuild_tables(spark, *tables)
+    return privacy.forget_inactive_customers(spark, *tables)
+
+
 def publish_revenue_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store what changed in the revenue-earning lines since the default mark, then the next mark."""
     feeds = Feeds(spark, source_dir)

@@ -27,7 +27,7 @@ from orderlake.plans.items import CLEAN_COLUMNS, clean_order_items
 from orderlake.plans.orders import current_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize, open_table, read_table
+from orderlake.sources.tables import Workspace, materialize, open_table, read_table, replace_listed
 
 FEED_NAMES = ("order_events", "order_items", "products", "stores")
 LOAD_ID, LOADED_AT = "_load_id", "_loaded_at"
@@ -92,10 +92,15 @@ def load_bronze(feeds: Feeds, bronze_root: str, load_id: str | None = None) -> D
     return counts
 
 
+def bronze_text(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
+    """A bronze copy as it is stored, rows of broken loads included."""
+    schema = schemas.as_text(schemas.FEEDS[name]).add(LOADED_AT, "timestamp").add(LOAD_ID, "string")
+    return spark.read.schema(schema).parquet(f"{bronze_root}/{name}")
+
+
 def read_bronze(spark: SparkSession, bronze_root: str, name: str, load_id: str | None = None) -> DataFrame:
     """A bronze copy, of all complete loads or one of them, typed back to the feed's declared schema."""
-    schema = schemas.as_text(schemas.FEEDS[name]).add(LOADED_AT, "timestamp").add(LOAD_ID, "string")
-    raw = spark.read.schema(schema).parquet(f"{bronze_root}/{name}")
+    raw = bronze_text(spark, bronze_root, name)
     if load_id is not None:
         raw = raw.where(F.col(LOAD_ID) == load_id)
     raw = raw.join(finished_loads(spark, bronze_root), LOAD_ID, "left_semi")
@@ -220,15 +225,7 @@ def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame
                           "left_semi")
     staging = Workspace.fresh(spark, "fact-refresh").path("months")
     staged = materialize(scope, staging, mode="errorifexists", partition_by=["create_month"])
-    present = {r["create_month"] for r in staged.select("create_month").distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("create_month").parquet(fact_path))
-    empty_schema = staged.drop("create_month").schema
-    for month in listed:
-        if month not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{fact_path}/create_month={folder}")
+    replace_listed(staged, fact_path, "create_month", listed)
     return read_fact(spark, fact_path)
 
 

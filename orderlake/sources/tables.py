@@ -93,6 +93,19 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
+def replace_listed(staged: DataFrame, path: str, by: str, listed: Sequence[object]) -> None:
+    """Make the listed partitions hold what ``staged``, a stored table, has for them.
+
+    A listed partition without rows is emptied. Every other partition keeps its files.
+    """
+    present = {r[0] for r in staged.select(by).distinct().collect()}
+    replace_partitions(staged, path, [by])
+    for value in listed:
+        if value not in present:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            staged.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={folder}")
+
+
 def store_by_key(df: DataFrame, key: str, path: str, buckets: int = 64) -> DataFrame:
     """Store a table in buckets of a key, so that joins on the key need not shuffle it again.
 
