@@ -393,12 +393,19 @@ def months_to_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact built at the default mark, then refreshed in the months later rows change."""
-    feeds = Feeds(spark, source_dir)
-    path = Workspace.fresh(spark, "gold").path("fct_order_revenue")
-    layers.write_fact(_fact(feeds, incremental.events_until(feeds.order_events)), path)
-    months = layers.months_to_rebuild(feeds.order_events)
-    return layers.refresh_gold_months(spark, path, _fact(feeds), months)
+    """Fact built at the default mark, then refreshed in the months later rows change.
+
+    Only the orders of these months, and their lines, are built anew.
+    """
+    feeds, ws = Feeds(spark, source_dir), Workspace.fresh(spark, "gold")
+    layers.write_fact(_fact(feeds, incremental.events_until(feeds.order_events)), ws.path("fct_order_revenue"))
+    months = materialize(layers.months_to_rebuild(feeds.order_events), ws.path("months"))
+    orders = layers.orders_of_months(orders_plan.current_orders(feeds.order_events), months)
+    orders = materialize(orders, ws.path("orders"))
+    their_items = feeds.order_items.join(orders, "order_id", "left_semi")
+    lines = items_plan.clean_order_items(their_items, feeds.products, with_discount_flag=True)
+    fact = layers.fct_order_revenue(orders, lines, feeds.products, feeds.stores)
+    return layers.refresh_gold_months(spark, ws.path("fct_order_revenue"), fact, months)
 
 
 def rebuild_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

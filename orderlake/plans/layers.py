@@ -213,6 +213,11 @@ def months_to_rebuild(log: DataFrame, mark=incremental.DEFAULT_MARK) -> DataFram
     return before.unionByName(after).distinct()
 
 
+def orders_of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Orders, or fact rows, of the listed create months, of which there is one row each; NULL is a month."""
+    return rows.join(F.broadcast(months), rows["create_month"].eqNullSafe(months["create_month"]), "left_semi")
+
+
 def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame, months: DataFrame) -> DataFrame:
     """Rewrite only the listed create months of a stored fact from ``new_fact``.
 
@@ -221,8 +226,7 @@ def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame
     Every other month keeps its files.
     """
     listed = [r["create_month"] for r in months.collect()]  # one row per month: small
-    scope = new_fact.join(F.broadcast(months), new_fact["create_month"].eqNullSafe(months["create_month"]),
-                          "left_semi")
+    scope = orders_of_months(new_fact, months)
     staging = Workspace.fresh(spark, "fact-refresh").path("months")
     staged = materialize(scope, staging, mode="errorifexists", partition_by=["create_month"])
     replace_listed(staged, fact_path, "create_month", listed)

@@ -110,3 +110,8 @@ def test_csv_feed_round_trip(spark, feeds, scratch):
     path = f"{scratch}/order_items.csv"
     feeds.order_items.write.option("header", True).csv(path)
     _same(read_csv(spark, path, schemas.ORDER_ITEMS), feeds.order_items)
+
+
+def test_refreshed_months_equal_a_full_build(spark, odd_dir):
+    refreshed, built = jobs.refresh_gold_months(spark, odd_dir), jobs.fct_order_revenue(spark, odd_dir)
+    assert refreshed.exceptAll(built).isEmpty() and built.exceptAll(refreshed).isEmpty()
