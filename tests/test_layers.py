@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import batch, incremental, items, layers, orders, reports
-from orderlake import schemas
+from orderlake import jobs, schemas
 from orderlake.sources import Feeds, Workspace, read_csv
 
 
