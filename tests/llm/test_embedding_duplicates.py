@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from orderlake.llm.embedding_duplicates import audit, embedding_duplicates, near_duplicates
+from orderlake.llm.embedding_duplicates import STARTS, audit, embedding_duplicates, near_duplicates, nearest_centres
 
 
 def plain(rows, least=0.9):
@@ -67,3 +67,16 @@ def test_recall_with_a_large_group_over_many_shards(spark):
     print("recall of all links and of those outside the large group:", recall)
     assert min(recall) >= 0.99
     assert max(recall) <= 1
+
+
+def test_nearest_centres_through_leaders():
+    r = np.random.default_rng(9)
+    rows = lambda n: (x := r.normal(size=(n, 8))) / np.linalg.norm(x, axis=1, keepdims=True)
+    for n, least in ((3, 1), (100, 1), (2500, 0.9)):  # up to 12 leaders are all followed
+        v, centres = rows(200), rows(n)
+        leader = (centres @ centres[: int(np.ceil(n**0.5))].T).argmax(axis=1)
+        row, centre, rank = nearest_centres(v, centres, leader)
+        expected = np.argsort(-(v @ centres.T), axis=1)[:, :STARTS]
+        assert len(row) == expected.size
+        assert (rank == np.tile(np.arange(expected.shape[1]), len(v))).all()
+        assert np.mean([c in expected[k] for k, c in zip(row, centre, strict=True)]) >= least
