@@ -23,8 +23,13 @@ def filled(turns: DataFrame) -> DataFrame:
 
 
 def in_order(turns: DataFrame, *order: str) -> DataFrame:
-    """Conversation by conversation, each one's rows in order."""
-    return turns.repartition("conv_id").sortWithinPartitions(*(order or ORDER))
+    """Conversation by conversation, each one's rows in order.
+
+    Rows are dealt by a hash of their conversation. Dealt by conv_id itself, Spark leaves this
+    shuffle out where an earlier join or window has grouped the rows, and may then still split
+    the conversations of that join over several tasks.
+    """
+    return turns.repartition(F.xxhash64("conv_id")).sortWithinPartitions(*(order or ORDER))
 
 
 def turn_digest() -> Column:

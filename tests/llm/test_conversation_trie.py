@@ -60,3 +60,20 @@ def test_odd_rows(spark):
     expected = plain({1: [("", ""), ("user", "b")], 2: [("", ""), ("user", "b")], 3: [("user", "x" * 3_000_000)]})
     assert sorted(map(tuple, shared_beginnings(turns).collect()), key=str) == expected
     assert shared_beginnings(turns.limit(0)).collect() == []
+
+
+def test_turns_from_a_join(spark, scratch):
+    """Conversations stay whole when Spark changes the join that their turns come from while it runs."""
+    some = {c: [("user", str(c % 7)), ("assistant", "yes"), ("user", str(c))] for c in range(300)}
+    frame(spark, some).repartition(5).write.parquet(f"{scratch}/turns")
+    turns = spark.read.parquet(f"{scratch}/turns")
+    everyone = turns.select("conv_id").distinct()
+    join = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    try:
+        for name, size in zip(join, ("-1", "10MB"), strict=True):
+            spark.conf.set(name, size)
+        found = shared_beginnings(turns.join(everyone, "conv_id", "left_semi"), everyone).collect()
+    finally:
+        for name in join:
+            spark.conf.unset(name)
+    assert sorted(map(tuple, found), key=str) == plain(some)
