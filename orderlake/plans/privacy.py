@@ -32,6 +32,14 @@ def without_customers(log: DataFrame, customers: DataFrame) -> DataFrame:
     return log.join(gone, key == F.col("_gone"), "left").withColumn("customer_id", kept).select(*log.columns)
 
 
+def rows_of_loads(log: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of the given loads.
+
+    The list of loads is sent to every task: a shuffle by load would put all rows of a load into one.
+    """
+    return log.join(F.broadcast(loads), LOAD_ID, "left_semi")
+
+
 def forget_inactive_customers(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str,
                               cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Erase inactive customers from the bronze log, then rebuild silver and gold; returns the fact.
@@ -44,7 +52,7 @@ def forget_inactive_customers(spark: SparkSession, bronze_root: str, silver_root
     ws = Workspace.fresh(spark, "forget")
     gone = materialize(inactive_customers(log, cutoff), ws.path("customers"))
     loads = log.join(gone, "customer_id", "left_semi").select(LOAD_ID).distinct()
-    staged = materialize(without_customers(log.join(loads, LOAD_ID, "left_semi"), gone), ws.path("log"))
+    staged = materialize(without_customers(rows_of_loads(log, loads), gone), ws.path("log"))
     replace_partitions(staged, f"{bronze_root}/order_events", [LOAD_ID])
     for name, table in {"customers": gone, "log": staged}.items():
         spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(ws.path(name))

@@ -32,3 +32,18 @@ def test_no_layer_names_an_inactive_customer(spark, request, which):
     same(bronze, erased)
     kept = spark.createDataFrame(fact.collect(), fact.schema)
     same(privacy.forget_inactive_customers(spark, *tables), kept)
+
+
+def test_rows_of_a_load_reach_several_tasks(spark, scratch):
+    """A load as large as the log is not gathered into one task, whatever Spark expects of the list's size."""
+    spark.range(400).select(F.col("id").cast("string").alias("order_id"), F.lit("first").alias("_load_id")).repartition(4).write.parquet(f"{scratch}/log")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = spark.read.parquet(f"{scratch}/log")
+        rows = privacy.rows_of_loads(log, log.select("_load_id").distinct())
+        assert rows.count() == 400
+        assert rows.select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
