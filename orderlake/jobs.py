@@ -74,7 +74,7 @@ def flagged_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds = Feeds(spark, source_dir)
-    return items_plan.item_flag_counts(items_plan.clean_order_items(feeds.order_items, feeds.products))
+    return items_plan.item_flag_counts(items_plan.clean_order_items(feeds.order_items, feeds.products, by_order=False))
 
 
 # Reports -----------------------------------------------------------------------------

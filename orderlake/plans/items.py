@@ -33,13 +33,15 @@ def with_clean_values(items: DataFrame) -> DataFrame:
     })
 
 
-def deduplicated_lines(items: DataFrame) -> DataFrame:
+def deduplicated_lines(items: DataFrame, *, by_order: bool = True) -> DataFrame:
     """Raw lines plus clean values, one per business key, the smallest id kept.
 
     Lines are shuffled once, by order: duplicates share their order, and so do the joins
-    with orders that follow.
+    with orders that follow. Where none follow, ``by_order=False`` needs about half the memory,
+    as no task then groups its lines twice.
     """
-    return dedupe_keep_first(with_clean_values(items).repartition("order_id"), BUSINESS_KEY, "order_item_id")
+    lines = with_clean_values(items)
+    return dedupe_keep_first(lines.repartition("order_id") if by_order else lines, BUSINESS_KEY, "order_item_id")
 
 
 def deduplicated_order_items(items: DataFrame) -> DataFrame:
@@ -47,14 +49,16 @@ def deduplicated_order_items(items: DataFrame) -> DataFrame:
     return deduplicated_lines(items).select(*ITEM_COLUMNS)
 
 
-def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_flag: bool = False) -> DataFrame:
+def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_flag: bool = False,
+                      by_order: bool = True) -> DataFrame:
     """Clean, priced and flagged order lines; only duplicates are dropped.
 
     With ``with_discount_flag`` the result also carries ``discount_was_null``, true when
     the surviving line's raw discount was missing, and ``product_name`` (NULL when the
-    product is unknown), which the gold fact needs; one lookup serves both.
+    product is unknown), which the gold fact needs; one lookup serves both. ``by_order``: as
+    for :func:`deduplicated_lines`.
     """
-    lines = deduplicated_lines(items)
+    lines = deduplicated_lines(items, by_order=by_order)
     catalogue = products.select("product_id", "category", "is_active", "product_name")
     looked_up = lookup_dimension(lines, catalogue, "product_id", found_col="_known")
     flagged = flag_rows(looked_up, {
