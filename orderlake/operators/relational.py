@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import cents, exact_sum
 
 
+#: Rows that one task sorts at a time, about: the memory of a task then does not grow with the table.
+ROWS_A_TASK = 500_000
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
@@ -41,6 +45,18 @@ def latest_per_key(
     return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in payload])
 
 
+def tasks_for(rows: DataFrame, at_least: int) -> int:
+    """How many tasks to deal a table to, so that none gets more than about :data:`ROWS_A_TASK` rows."""
+    return max(at_least, -(-rows.count() // ROWS_A_TASK))
+
+
+def gather_by_key(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle rows by a key, to the given number of tasks or to as many as the table needs."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or tasks_for(rows, usual)
+    return rows.repartition(key) if tasks == usual else rows.repartition(tasks, key)
+
+
 def dedupe_keep_first(
     df: DataFrame,
     keys: Sequence[Column | str],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import fill_default, net_revenue, parse_price
-from orderlake.operators.relational import any_flag, dedupe_keep_first, flag_rows, lookup_dimension
+from orderlake.operators.relational import any_flag, dedupe_keep_first, flag_rows, gather_by_key, lookup_dimension
 
 ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount"]
 BUSINESS_KEY = ["order_id", "product_id", "quantity", "price", "discount"]
@@ -22,6 +22,7 @@ CLEAN_COLUMNS = [
     "category", "is_active", "is_orphan_product", "has_zero_qty", "has_zero_price",
     "has_negative_price", "net_revenue",
 ]
+PRICED_COLUMNS = [*CLEAN_COLUMNS[:6], "discount_was_null"]
 UNCATEGORIZED = "Uncategorized"
 
 
@@ -33,15 +34,16 @@ def with_clean_values(items: DataFrame) -> DataFrame:
     })
 
 
-def deduplicated_lines(items: DataFrame, *, by_order: bool = True) -> DataFrame:
+def deduplicated_lines(items: DataFrame, *, by_order: bool = True, tasks: int | None = None) -> DataFrame:
     """Raw lines plus clean values, one per business key, the smallest id kept.
 
     Lines are shuffled once, by order: duplicates share their order, and so do the joins
-    with orders that follow. Where none follow, ``by_order=False`` needs about half the memory,
-    as no task then groups its lines twice.
+    with orders that follow. ``tasks`` sets to how many tasks; by default the lines are counted.
+    Where no joins follow, ``by_order=False`` needs about half the memory, as no task then groups
+    its lines twice.
     """
-    lines = with_clean_values(items)
-    return dedupe_keep_first(lines.repartition("order_id") if by_order else lines, BUSINESS_KEY, "order_item_id")
+    rows = gather_by_key(items, "order_id", tasks) if by_order else items
+    return dedupe_keep_first(with_clean_values(rows), BUSINESS_KEY, "order_item_id")
 
 
 def deduplicated_order_items(items: DataFrame) -> DataFrame:
@@ -49,35 +51,44 @@ def deduplicated_order_items(items: DataFrame) -> DataFrame:
     return deduplicated_lines(items).select(*ITEM_COLUMNS)
 
 
-def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_flag: bool = False,
-                      by_order: bool = True) -> DataFrame:
-    """Clean, priced and flagged order lines; only duplicates are dropped.
+def priced_lines(items: DataFrame, *, by_order: bool = True, tasks: int | None = None) -> DataFrame:
+    """What clean lines hold of the delivered ones; :func:`describe_lines` adds the rest.
 
-    With ``with_discount_flag`` the result also carries ``discount_was_null``, true when
-    the surviving line's raw discount was missing, and ``product_name`` (NULL when the
-    product is unknown), which the gold fact needs; one lookup serves both. ``by_order``: as
-    for :func:`deduplicated_lines`.
+    ``discount_was_null`` is true when the surviving line's raw discount was missing. The
+    other parameters are those of :func:`deduplicated_lines`.
     """
-    lines = deduplicated_lines(items, by_order=by_order)
-    catalogue = products.select("product_id", "category", "is_active", "product_name")
-    looked_up = lookup_dimension(lines, catalogue, "product_id", found_col="_known")
-    flagged = flag_rows(looked_up, {
-        "is_orphan_product": ~F.col("_known"),
-        "has_zero_qty": F.col("quantity") == 0,
-        "has_zero_price": F.col("price") == 0,
-        "has_negative_price": F.col("price") < 0,
-    })
-    out = flagged.select(
+    return deduplicated_lines(items, by_order=by_order, tasks=tasks).select(
         "order_item_id", "order_id", "product_id", "quantity",
         F.col("price").alias("unit_price"),
         F.col("discount").alias("discount_amount"),
-        fill_default("category", UNCATEGORIZED).alias("category"),
-        "is_active", "is_orphan_product", "has_zero_qty", "has_zero_price", "has_negative_price",
-        net_revenue("quantity", "price", "discount").alias("net_revenue"),
         F.col("discount_amount").isNull().alias("discount_was_null"),
-        "product_name",
     )
-    return out if with_discount_flag else out.drop("discount_was_null", "product_name")
+
+
+def describe_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Look up the products of priced lines, flag the lines and add their net revenue."""
+    catalogue = products.select("product_id", "category", "is_active", "product_name")
+    looked_up = lookup_dimension(lines, catalogue, "product_id", found_col="_known")
+    return flag_rows(looked_up, {
+        "category": fill_default("category", UNCATEGORIZED),
+        "is_orphan_product": ~F.col("_known"),
+        "has_zero_qty": F.col("quantity") == 0,
+        "has_zero_price": F.col("unit_price") == 0,
+        "has_negative_price": F.col("unit_price") < 0,
+        "net_revenue": net_revenue("quantity", "unit_price", "discount_amount"),
+    })
+
+
+def clean_order_items(items: DataFrame, products: DataFrame, *, with_discount_flag: bool = False,
+                      by_order: bool = True) -> DataFrame:
+    """Clean, priced and flagged order lines; only duplicates are dropped.
+
+    With ``with_discount_flag`` the result also carries ``discount_was_null`` and
+    ``product_name`` (NULL when the product is unknown), which the gold fact needs; one lookup
+    serves both. ``by_order``: as for :func:`deduplicated_lines`.
+    """
+    extra = ["discount_was_null", "product_name"] if with_discount_flag else []
+    return describe_lines(priced_lines(items, by_order=by_order), products).select(*CLEAN_COLUMNS, *extra)
 
 
 QUALITY_FLAGS = ["has_zero_qty", "has_zero_price", "has_negative_price", "is_orphan_product"]
