@@ -18,7 +18,7 @@ from orderlake.plans import items as items_plan
 from orderlake.plans import orders as orders_plan
 from orderlake.plans import privacy, publish, refresh, reports, stores
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize, store_by_key
+from orderlake.sources.tables import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -487,8 +487,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four runs from nothing: up to September, October and November 2024, then all; one row per run."""
     feeds, ws = Feeds(spark, source_dir), Workspace.fresh(spark, "incremental")
     incremental.partition_event_log(feeds.order_events, ws.path("events"))
-    lines = items_plan.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
-    lines = store_by_key(lines, "order_id", ws.path("lines"))
+    lines = layers.store_lines(feeds.order_items, ws.path("lines"))
     tables = refresh.Refresh(spark, ws.path("events"), incremental.OrderStateStore(spark, ws.path("state")), ws.path("fact"))
     ends = ["2024-09-01", "2024-10-01", "2024-11-01", None]
     return refresh.run_report(spark, [tables.run(lines, feeds.products, feeds.stores, end) for end in ends])

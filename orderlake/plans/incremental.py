@@ -26,7 +26,7 @@ from orderlake.functions.time import parse_event_time, utc_date
 from orderlake.operators.cdc import event_states, merge_states
 from orderlake.operators.relational import latest_per_key
 from orderlake.plans.orders import ORDER_LOG, order_states, resolve_orders
-from orderlake.sources.tables import materialize, open_table, replace_partitions
+from orderlake.sources.tables import COMPRESSION, materialize, open_table, replace_partitions
 
 DEFAULT_MARK = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -157,7 +157,7 @@ class OrderStateStore:
     def initialize(self, events: DataFrame) -> None:
         """Replace the whole table by the states of ``events``, as one batch."""
         states = batch_states(events).withColumn("batch", F.lit(0).cast("long"))
-        states.write.mode("overwrite").partitionBy("batch").parquet(self.path)
+        states.write.mode("overwrite").option("compression", COMPRESSION).partitionBy("batch").parquet(self.path)
 
 
 def upsert_current_orders(store: OrderStateStore, log: DataFrame,

@@ -17,17 +17,17 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators.relational import lookup_dimension, row_count, sum_by, top_per_group
+from orderlake.operators.relational import lookup_dimension, row_count, sum_by, tasks_for, top_per_group
 from orderlake.plans import incremental
-from orderlake.plans.items import CLEAN_COLUMNS, clean_order_items
+from orderlake.plans.items import CLEAN_COLUMNS, PRICED_COLUMNS, clean_order_items, describe_lines, priced_lines
 from orderlake.plans.orders import current_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
-from orderlake.sources.tables import Workspace, materialize, open_table, read_table, replace_listed
+from orderlake.sources.tables import COMPRESSION, Workspace, empty_partitions, materialize, open_table, read_table, store_by_key
 
 FEED_NAMES = ("order_events", "order_items", "products", "stores")
 LOAD_ID, LOADED_AT = "_load_id", "_loaded_at"
@@ -61,7 +61,7 @@ def _as_text(df: DataFrame) -> DataFrame:
 def store_feed(df: DataFrame, bronze_root: str, name: str, load_id: str) -> None:
     """Append one feed's rows to its bronze copy as text. They count once the load is finished."""
     stamped = _as_text(df).withColumns({LOADED_AT: F.current_timestamp(), LOAD_ID: F.lit(load_id)})
-    stamped.write.mode("append").partitionBy(LOAD_ID).parquet(f"{bronze_root}/{name}")
+    stamped.write.mode("append").option("compression", COMPRESSION).partitionBy(LOAD_ID).parquet(f"{bronze_root}/{name}")
 
 
 def finish_load(spark: SparkSession, bronze_root: str, load_id: str) -> None:
@@ -116,6 +116,12 @@ def read_newest(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
 
 # Silver --------------------------------------------------------------------------------
 
+def store_lines(items: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+    """Store priced lines by order, in one shuffle, for joins with orders. Large tables get more buckets."""
+    buckets = tasks_for(items, buckets)
+    return store_by_key(priced_lines(items, tasks=buckets), "order_id", path, buckets)
+
+
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
     """Rebuild the silver tables from bronze (overwrite); rows written per table."""
     events = read_bronze(spark, bronze_root, "order_events")
@@ -148,9 +154,20 @@ def fct_order_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame,
     return joined.select(*keep, *FACT_COLUMNS)
 
 
-def write_fact(fact: DataFrame, path: str, *, mode: str = "overwrite") -> DataFrame:
-    """Store the fact laid out by ``create_month``."""
-    return materialize(fact, path, mode=mode, partition_by=["create_month"])
+def fact_by_month(orders: DataFrame, lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """:func:`fct_order_revenue` of priced lines, with the rows of a create month gathered for :func:`write_fact`.
+
+    Products and stores are looked up after that shuffle, so their texts are not part of it.
+    """
+    order_cols = orders.select("order_id", "store_id", "customer_id", "current_status", "create_month")
+    joined = lines.select(*PRICED_COLUMNS).join(order_cols, "order_id").hint("rebalance", "create_month")
+    described = describe_lines(joined, products)
+    return lookup_dimension(described, stores.select("store_id", "store_name", "state", "tenant_id"), "store_id").select(*FACT_COLUMNS)
+
+
+def write_fact(fact: DataFrame, path: str, *, mode: str = "overwrite", gathered: bool = False) -> DataFrame:
+    """Store the fact laid out by ``create_month``; ``gathered`` as for :func:`materialize`."""
+    return materialize(fact, path, mode=mode, partition_by=["create_month"], gathered=gathered)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -218,18 +235,22 @@ def orders_of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(months), rows["create_month"].eqNullSafe(months["create_month"]), "left_semi")
 
 
-def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame, months: DataFrame) -> DataFrame:
+def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame, months: DataFrame, *,
+                        gathered: bool = False) -> DataFrame:
     """Rewrite only the listed create months of a stored fact from ``new_fact``.
 
-    Months with rows are replaced with dynamic partition overwrite. A listed month that
-    ends up with no rows is overwritten with an empty part, so stale rows cannot stay.
-    Every other month keeps its files.
+    Months with rows are replaced with dynamic partition overwrite, which puts the new files in
+    place once all are written: ``new_fact`` may read the stored fact. A listed month that ends
+    up with no rows is overwritten with an empty part, so stale rows cannot stay. Every other
+    month keeps its files. ``gathered``: as for :func:`write_fact`.
     """
     listed = [r["create_month"] for r in months.collect()]  # one row per month: small
-    scope = orders_of_months(new_fact, months)
-    staging = Workspace.fresh(spark, "fact-refresh").path("months")
-    staged = materialize(scope, staging, mode="errorifexists", partition_by=["create_month"])
-    replace_listed(staged, fact_path, "create_month", listed)
+    if listed:
+        scope, found = orders_of_months(new_fact, months), Observation("months")
+        has_rows = [F.max(F.col("create_month").eqNullSafe(F.lit(m).cast("date"))).alias(f"m{k}") for k, m in enumerate(listed)]
+        materialize(scope.observe(found, *has_rows), fact_path, mode="overwrite", partition_by=["create_month"], dynamic=True, gathered=gathered)
+        seen = found.get
+        empty_partitions(scope, fact_path, "create_month", [m for k, m in enumerate(listed) if not seen[f"m{k}"]])
     return read_fact(spark, fact_path)
 
 

@@ -44,8 +44,8 @@ class Refresh:
 
     def changed_fact(self, touched: DataFrame, after: DataFrame, months: list, lines: DataFrame, products: DataFrame,
                      stores: DataFrame) -> DataFrame:
-        """What the given create months of the fact now hold."""
-        rows = layers.fct_order_revenue(resolve_orders(after), lines, products, stores)
+        """What the given create months of the fact now hold. Rows taken over are not gathered again: they lie by month."""
+        rows = layers.fact_by_month(resolve_orders(after), lines, products, stores)
         month = F.col("create_month")
         listed = month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False))
         old = open_table(self.spark, self.fact_path, schemas.FACT_ORDER_REVENUE, ["create_month"]).where(listed)
@@ -54,8 +54,7 @@ class Refresh:
     def run(self, lines: DataFrame, products: DataFrame, stores: DataFrame, until=None) -> tuple:
         """Apply the new rows.
 
-        ``lines`` are clean order lines with ``discount_was_null`` and ``product_name``, best
-        stored by order. Returns the new mark in microseconds, rows pulled, orders touched,
+        ``lines`` are priced order lines, best stored by order. Returns the new mark in microseconds, rows pulled, orders touched,
         create months rebuilt and the net revenue of completed orders.
         """
         ws = Workspace.fresh(self.spark, "refresh")
@@ -68,7 +67,7 @@ class Refresh:
         months = materialize(months.distinct(), ws.path("months"))
         listed = [r["create_month"] for r in months.collect()]  # one row per month
         changed = self.changed_fact(incoming, after, listed, lines, products, stores)
-        fact = layers.refresh_gold_months(self.spark, self.fact_path, changed, months)
+        fact = layers.refresh_gold_months(self.spark, self.fact_path, changed, months, gathered=True)
         if pulled:
             self.store.write(incoming, self.store.next_batch())
 

@@ -36,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+#: Ids and repeated texts take about two thirds of the space that Spark's default leaves them.
+COMPRESSION = "zstd"
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder holding named tables."""
@@ -58,14 +62,17 @@ def materialize(
     mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
     dynamic: bool = False,
+    gathered: bool = False,
 ) -> DataFrame:
     """Store a DataFrame as Parquet and return the stored table.
 
     ``mode`` defaults to failing when the table exists. ``dynamic`` overwrites only
     the partitions the DataFrame has rows for. Rows of a ``partition_by`` value are gathered
-    before the write, and split again where they are many, so files have a sensible size.
+    before the write, and split again where they are many, so files have a sensible size;
+    ``gathered`` says that they are already.
     """
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by and not gathered else df).write.mode(mode)
+    writer = writer.option("compression", COMPRESSION)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -90,7 +97,16 @@ def open_table(spark: SparkSession, path: str, schema, by: Sequence[str] = ()) -
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write the partitions that the DataFrame has rows for, in place of what they held."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+    writer.partitionBy(*by).parquet(path)
+
+
+def empty_partitions(rows: DataFrame, path: str, by: str, values: Sequence[object]) -> None:
+    """Leave no rows in the given partitions of a table that has the columns of ``rows``."""
+    none = rows.sparkSession.createDataFrame([], rows.drop(by).schema)
+    for value in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        none.write.mode("overwrite").parquet(f"{path}/{by}={folder}")
 
 
 def replace_listed(staged: DataFrame, path: str, by: str, listed: Sequence[object]) -> None:
@@ -100,18 +116,17 @@ def replace_listed(staged: DataFrame, path: str, by: str, listed: Sequence[objec
     """
     present = {r[0] for r in staged.select(by).distinct().collect()}
     replace_partitions(staged, path, [by])
-    for value in listed:
-        if value not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            staged.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={folder}")
+    empty_partitions(staged, path, by, [value for value in listed if value not in present])
 
 
 def store_by_key(df: DataFrame, key: str, path: str, buckets: int = 64) -> DataFrame:
     """Store a table in buckets of a key, so that joins on the key need not shuffle it again.
 
     That holds for joins with stored tables. Spark may prefer the partitions of a side that was
-    just shuffled for another reason, if it has more of them than there are buckets.
+    just shuffled for another reason, if it has more of them than there are buckets. Rows that
+    are dealt to as many tasks by the key already are not shuffled again.
     """
     name = f"orderlake_{uuid.uuid4().hex[:12]}"
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    writer = df.repartition(buckets, key).write.option("compression", COMPRESSION).option("path", path)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return df.sparkSession.table(name)

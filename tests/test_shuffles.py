@@ -6,8 +6,9 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from orderlake import jobs
 from orderlake.operators import relational
-from orderlake.plans import items
+from orderlake.plans import items, layers
 from orderlake.sources import Feeds
 
 
@@ -30,3 +31,18 @@ def test_large_tables_are_dealt_to_more_tasks(spark, sf_small, monkeypatch):
     many = items.deduplicated_lines(lines)
     assert re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", _plan(many)) == [str(tasks)]
     _same(many, usual)
+
+
+def test_lines_are_shuffled_once_to_be_stored(spark, sf_small):
+    lines = items.priced_lines(Feeds(spark, sf_small).order_items, tasks=64)
+    assert len(re.findall(r"Arguments: hashpartitioning\(", _plan(lines.repartition(64, "order_id")))) == 1
+
+
+def test_a_month_may_be_refreshed_from_its_own_rows(spark, sf_small, scratch):
+    layers.write_fact(jobs.fct_order_revenue(spark, sf_small), f"{scratch}/fact")
+    fact = layers.read_fact(spark, f"{scratch}/fact")
+    months = fact.select("create_month").distinct().localCheckpoint()
+    first = months.agg({"create_month": "min"}).first()[0]
+    without = fact.where(f"create_month IS DISTINCT FROM DATE'{first}'")
+    kept = without.localCheckpoint()
+    _same(layers.refresh_gold_months(spark, f"{scratch}/fact", without, months, gathered=True), kept)
