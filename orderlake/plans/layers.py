@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.operators.relational import lookup_dimension, row_count, sum_by, tasks_for, top_per_group
 from orderlake.plans import incremental
-from orderlake.plans.items import CLEAN_COLUMNS, PRICED_COLUMNS, clean_order_items, describe_lines, priced_lines
+from orderlake.plans.items import CLEAN_COLUMNS, PRICED_COLUMNS, describe_lines, priced_lines
 from orderlake.plans.orders import current_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
@@ -122,15 +122,17 @@ def store_lines(items: DataFrame, path: str, buckets: int = 64) -> DataFrame:
     return store_by_key(priced_lines(items, tasks=buckets), "order_id", path, buckets)
 
 
+def write_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rebuild the silver tables from bronze (overwrite); current orders, clean lines, and these as :func:`store_lines` has them."""
+    orders = materialize(current_orders(read_bronze(spark, bronze_root, "order_events")), f"{silver_root}/stg_current_orders", mode="overwrite")
+    lines = store_lines(read_bronze(spark, bronze_root, "order_items"), Workspace.fresh(spark, "silver-lines").path("lines"))
+    clean = describe_lines(lines, read_newest(spark, bronze_root, "products")).select(*CLEAN_COLUMNS)
+    return orders, materialize(clean, f"{silver_root}/stg_order_items", mode="overwrite"), lines
+
+
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
     """Rebuild the silver tables from bronze (overwrite); rows written per table."""
-    events = read_bronze(spark, bronze_root, "order_events")
-    items = read_bronze(spark, bronze_root, "order_items")
-    products = read_newest(spark, bronze_root, "products")
-    orders = materialize(current_orders(events), f"{silver_root}/stg_current_orders", mode="overwrite")
-    lines = materialize(clean_order_items(items, products, with_discount_flag=True),
-                        f"{silver_root}/stg_order_items_flagged", mode="overwrite")
-    clean = materialize(lines.select(*CLEAN_COLUMNS), f"{silver_root}/stg_order_items", mode="overwrite")
+    orders, clean, _ = write_silver(spark, bronze_root, silver_root)
     counted = lambda df, name: row_count(df, "row_count").select(F.lit(name).alias("table_name"), "row_count")
     return counted(orders, "stg_current_orders").unionByName(counted(clean, "stg_order_items"))
 
@@ -260,12 +262,10 @@ def rebuild_tables(spark: SparkSession, bronze_root: str, silver_root: str, fact
     Events and lines come from all loads, as deliveries add up; products and stores only from
     the newest, so what it no longer lists is unknown. Running it twice leaves the same tables.
     """
-    build_silver(spark, bronze_root, silver_root).collect()
-    orders = read_table(spark, f"{silver_root}/stg_current_orders")
-    lines = read_table(spark, f"{silver_root}/stg_order_items_flagged")
+    orders, _, lines = write_silver(spark, bronze_root, silver_root)
     products = read_newest(spark, bronze_root, "products")
     stores = read_newest(spark, bronze_root, "stores")
-    write_fact(fct_order_revenue(orders, lines, products, stores), fact_path, mode="overwrite")
+    write_fact(fact_by_month(orders, lines, products, stores), fact_path, gathered=True)
     return read_fact(spark, fact_path)
 
 

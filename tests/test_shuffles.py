@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from orderlake import jobs
 from orderlake.operators import relational
 from orderlake.plans import items, layers
+from orderlake.plans.orders import current_orders
 from orderlake.sources import Feeds
 
 
@@ -46,3 +47,13 @@ def test_a_month_may_be_refreshed_from_its_own_rows(spark, sf_small, scratch):
     without = fact.where(f"create_month IS DISTINCT FROM DATE'{first}'")
     kept = without.localCheckpoint()
     _same(layers.refresh_gold_months(spark, f"{scratch}/fact", without, months, gathered=True), kept)
+
+
+def test_product_and_store_texts_are_not_shuffled_by_month(spark, sf_small):
+    feeds = Feeds(spark, sf_small)
+    orders = current_orders(feeds.order_events)
+    fact = layers.fact_by_month(orders, items.priced_lines(feeds.order_items), feeds.products, feeds.stores)
+    gathered = [node for node in _plan(fact).split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in node and "Input" in node]
+    assert len(gathered) == 1 and "product_name" not in gathered[0] and "store_name" not in gathered[0]
+    clean = items.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
+    _same(fact, layers.fct_order_revenue(orders, clean, feeds.products, feeds.stores))
