@@ -57,3 +57,10 @@ def test_product_and_store_texts_are_not_shuffled_by_month(spark, sf_small):
     assert len(gathered) == 1 and "product_name" not in gathered[0] and "store_name" not in gathered[0]
     clean = items.clean_order_items(feeds.order_items, feeds.products, with_discount_flag=True)
     _same(fact, layers.fct_order_revenue(orders, clean, feeds.products, feeds.stores))
+
+
+def test_a_rebuild_shuffles_stored_lines_no_more(spark, sf_small, scratch):
+    layers.load_bronze(Feeds(spark, sf_small), f"{scratch}/bronze")
+    orders, _, lines = layers.write_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    plan = _plan(lines.join(orders.hint("merge"), "order_id"))
+    assert len(re.findall(r"Arguments: hashpartitioning\(order_id", plan)) == 1  # of the orders alone
