@@ -395,17 +395,16 @@ def months_to_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact built at the default mark, then refreshed in the months later rows change.
 
-    Only the orders of these months, and their lines, are built anew.
+    Only the orders of these months are joined anew with the lines, which are cleaned once.
     """
     feeds, ws = Feeds(spark, source_dir), Workspace.fresh(spark, "gold")
-    layers.write_fact(_fact(feeds, incremental.events_until(feeds.order_events)), ws.path("fct_order_revenue"))
+    lines = layers.store_lines(feeds.order_items, ws.path("lines"))
+    before = orders_plan.current_orders(incremental.events_until(feeds.order_events))
+    layers.write_fact(layers.fact_by_month(before, lines, feeds.products, feeds.stores), ws.path("fct_order_revenue"), gathered=True)
     months = materialize(layers.months_to_rebuild(feeds.order_events), ws.path("months"))
     orders = layers.orders_of_months(orders_plan.current_orders(feeds.order_events), months)
-    orders = materialize(orders, ws.path("orders"))
-    their_items = feeds.order_items.join(orders, "order_id", "left_semi")
-    lines = items_plan.clean_order_items(their_items, feeds.products, with_discount_flag=True)
-    fact = layers.fct_order_revenue(orders, lines, feeds.products, feeds.stores)
-    return layers.refresh_gold_months(spark, ws.path("fct_order_revenue"), fact, months)
+    fact = layers.fact_by_month(orders, lines, feeds.products, feeds.stores)
+    return layers.refresh_gold_months(spark, ws.path("fct_order_revenue"), fact, months, gathered=True)
 
 
 def rebuild_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

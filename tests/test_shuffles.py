@@ -64,3 +64,10 @@ def test_a_rebuild_shuffles_stored_lines_no_more(spark, sf_small, scratch):
     orders, _, lines = layers.write_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
     plan = _plan(lines.join(orders.hint("merge"), "order_id"))
     assert len(re.findall(r"Arguments: hashpartitioning\(order_id", plan)) == 1  # of the orders alone
+
+
+def test_a_month_refresh_cleans_lines_once(spark, sf_small, monkeypatch):
+    calls, dedupe = [], items.dedupe_keep_first
+    monkeypatch.setattr(items, "dedupe_keep_first", lambda *a: calls.append(a) or dedupe(*a))
+    jobs.refresh_gold_months(spark, sf_small)
+    assert len(calls) == 1
