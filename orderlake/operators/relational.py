@@ -21,6 +21,10 @@ from orderlake.functions.money import cents, exact_sum
 #: Rows that one task sorts at a time, about: the memory of a task then does not grow with the table.
 ROWS_A_TASK = 500_000
 
+#: Dimensions of up to so many rows are sent to every executor: about 300 MB there with a few short columns.
+#: Larger ones are left to Spark, which then shuffles the facts by the dimension's key.
+BROADCAST_ROWS = 2_000_000
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -125,11 +129,12 @@ def lookup_dimension(
     """Left lookup of a dimension by exact key, every fact row kept once.
 
     ``found_col`` names a boolean that is true when the key matched. One small job
-    profiles the dimension: a repeated key fails the lookup. Spark broadcasts the
-    dimension if its size in bytes allows it.
+    profiles the dimension: a repeated key fails the lookup, and up to
+    :data:`BROADCAST_ROWS` rows are broadcast, so that the facts stay where they are.
     """
-    require_unique_key(dim, key)
-    joined = fact.join(dim.withColumn("_found", F.lit(True)) if found_col else dim, key, "left")
+    rows = require_unique_key(dim, key)
+    side = dim.withColumn("_found", F.lit(True)) if found_col else dim
+    joined = fact.join(F.broadcast(side) if rows <= BROADCAST_ROWS else side, key, "left")
     if found_col:
         joined = joined.withColumn(found_col, F.col("_found").isNotNull()).drop("_found")
     return joined

@@ -156,7 +156,11 @@ class OrderStateStore:
 
     def initialize(self, events: DataFrame) -> None:
         """Replace the whole table by the states of ``events``, as one batch."""
-        states = batch_states(events).withColumn("batch", F.lit(0).cast("long"))
+        self.replace(batch_states(events))
+
+    def replace(self, states: DataFrame) -> None:
+        """Replace the whole table by the given :func:`batch_states`, as one batch."""
+        states = states.withColumn("batch", F.lit(0).cast("long"))
         states.write.mode("overwrite").option("compression", COMPRESSION).partitionBy("batch").parquet(self.path)
 
 

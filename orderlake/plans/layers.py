@@ -24,7 +24,7 @@ from orderlake import schemas
 from orderlake.operators.relational import lookup_dimension, row_count, sum_by, tasks_for, top_per_group
 from orderlake.plans import incremental
 from orderlake.plans.items import CLEAN_COLUMNS, PRICED_COLUMNS, describe_lines, priced_lines
-from orderlake.plans.orders import current_orders
+from orderlake.plans.orders import current_orders, resolve_orders
 from orderlake.plans.reports import COMPLETED, DEFAULT_MONTH, month_literal
 from orderlake.sources.feeds import Feeds
 from orderlake.sources.tables import COMPRESSION, Workspace, empty_partitions, materialize, open_table, read_table, store_by_key
@@ -122,9 +122,14 @@ def store_lines(items: DataFrame, path: str, buckets: int = 64) -> DataFrame:
     return store_by_key(priced_lines(items, tasks=buckets), "order_id", path, buckets)
 
 
-def write_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rebuild the silver tables from bronze (overwrite); current orders, clean lines, and these as :func:`store_lines` has them."""
-    orders = materialize(current_orders(read_bronze(spark, bronze_root, "order_events")), f"{silver_root}/stg_current_orders", mode="overwrite")
+def write_silver(spark: SparkSession, bronze_root: str, silver_root: str,
+                 states: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rebuild the silver tables from bronze (overwrite); current orders, clean lines, and these as :func:`store_lines` has them.
+
+    ``states``: the order states of the whole bronze log, where they are at hand.
+    """
+    current = current_orders(read_bronze(spark, bronze_root, "order_events")) if states is None else resolve_orders(states)
+    orders = materialize(current, f"{silver_root}/stg_current_orders", mode="overwrite")
     lines = store_lines(read_bronze(spark, bronze_root, "order_items"), Workspace.fresh(spark, "silver-lines").path("lines"))
     clean = describe_lines(lines, read_newest(spark, bronze_root, "products")).select(*CLEAN_COLUMNS)
     return orders, materialize(clean, f"{silver_root}/stg_order_items", mode="overwrite"), lines
@@ -256,13 +261,15 @@ def refresh_gold_months(spark: SparkSession, fact_path: str, new_fact: DataFrame
     return read_fact(spark, fact_path)
 
 
-def rebuild_tables(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str) -> DataFrame:
+def rebuild_tables(spark: SparkSession, bronze_root: str, silver_root: str, fact_path: str,
+                   states: DataFrame | None = None) -> DataFrame:
     """Rewrite silver and the gold fact from the complete loads in bronze; returns the fact.
 
     Events and lines come from all loads, as deliveries add up; products and stores only from
     the newest, so what it no longer lists is unknown. Running it twice leaves the same tables.
+    ``states``: as for :func:`write_silver`.
     """
-    orders, _, lines = write_silver(spark, bronze_root, silver_root)
+    orders, _, lines = write_silver(spark, bronze_root, silver_root, states)
     products = read_newest(spark, bronze_root, "products")
     stores = read_newest(spark, bronze_root, "stores")
     write_fact(fact_by_month(orders, lines, products, stores), fact_path, gathered=True)
@@ -274,8 +281,11 @@ def rebuild_from_bronze(spark: SparkSession, bronze_root: str, silver_root: str,
     """Recover from a failed or partial incremental commit using bronze alone.
 
     Besides :func:`rebuild_tables`, the incremental state is rebuilt from the whole bronze log,
-    which sets its mark to the largest ingested time.
+    which sets its mark to the largest ingested time. The log is compacted once for both; the
+    state is replaced last, so the mark does not move before the fact is right.
     """
-    fact = rebuild_tables(spark, bronze_root, silver_root, fact_path)
-    store.initialize(read_bronze(spark, bronze_root, "order_events"))
+    log = read_bronze(spark, bronze_root, "order_events")
+    states = materialize(incremental.batch_states(log), Workspace.fresh(spark, "order-states").path("states"))
+    fact = rebuild_tables(spark, bronze_root, silver_root, fact_path, states)
+    store.replace(states)
     return fact

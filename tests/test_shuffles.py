@@ -7,10 +7,11 @@ import re
 from contextlib import redirect_stdout
 
 from orderlake import jobs
-from orderlake.operators import relational
-from orderlake.plans import items, layers
+from orderlake.operators import cdc, relational
+from orderlake.plans import incremental, items, layers
 from orderlake.plans.orders import current_orders
 from orderlake.sources import Feeds
+from tests import edge
 
 
 def _plan(df):
@@ -71,3 +72,36 @@ def test_a_month_refresh_cleans_lines_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(items, "dedupe_keep_first", lambda *a: calls.append(a) or dedupe(*a))
     jobs.refresh_gold_months(spark, sf_small)
     assert len(calls) == 1
+
+
+def test_lines_stay_in_place_for_a_catalogue_that_spark_would_not_broadcast(spark, monkeypatch):
+    lines, products = items.priced_lines(edge.items(spark)), edge.products(spark)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        described = items.describe_lines(lines, products)
+        assert "hashpartitioning(product_id" not in _plan(described)
+        monkeypatch.setattr(relational, "BROADCAST_ROWS", 1)
+        shuffled = items.describe_lines(lines, products)
+        assert "hashpartitioning(product_id" in _plan(shuffled)
+        _same(described, shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_a_rebuild_compacts_the_log_once(spark, scratch, monkeypatch):
+    log, bronze = edge.events(spark), f"{scratch}/bronze"
+    for name, rows in {"order_events": log, "order_items": edge.items(spark), "products": edge.products(spark), "stores": edge.stores(spark)}.items():
+        layers.store_feed(rows, bronze, name, "one")
+    layers.finish_load(spark, bronze, "one")
+    store = incremental.OrderStateStore(spark, f"{scratch}/state")
+    store.initialize(log.where("event_seq = 1"))
+    with monkeypatch.context() as patched:
+        logs, compacted = [], cdc.event_states
+        for module in (cdc, incremental):
+            patched.setattr(module, "event_states", lambda *a: logs.append(a) or compacted(*a))
+        layers.rebuild_from_bronze(spark, bronze, f"{scratch}/silver", f"{scratch}/fact", store)
+    assert len(logs) == 1
+    _same(spark.read.parquet(f"{scratch}/silver/stg_current_orders"), current_orders(log))
+    _same(store.current(), current_orders(log))
+    assert store.mark_micros() == log.selectExpr("max(unix_micros(ingest_ts))").first()[0]
